@@ -100,10 +100,13 @@ def resource_rule_specs() -> list[ResourceRule]:
     ]
 
 
-def resource_findings(resources: DataFrame, numbers: Sequence[int] | None = None) -> DataFrame:
+def resource_findings(
+    resources: DataFrame, numbers: Sequence[int] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Findings of the chosen configuration rules (all five by default) in one scan.
 
-    A null flag never matches. One resource row can yield several findings.
+    A null flag never matches. One resource row can yield several findings. Columns
+    named in ``keep`` (such as ``snapshot_at``) are carried in front of the findings.
     """
     specs = [s for s in resource_rule_specs() if numbers is None or s.number in numbers]
     candidates = F.array(
@@ -119,7 +122,9 @@ def resource_findings(resources: DataFrame, numbers: Sequence[int] | None = None
             for s in specs
         ]
     )
-    return resources.select(F.inline(F.filter(candidates, lambda c: c.hit))).select(*RESOURCE_FINDING_COLUMNS)
+    return resources.select(*keep, F.inline(F.filter(candidates, lambda c: c.hit))).select(
+        *keep, *RESOURCE_FINDING_COLUMNS
+    )
 
 
 def public_storage(resources: DataFrame) -> DataFrame:
@@ -166,23 +171,29 @@ def _timed(logs: DataFrame) -> Column:
 # ---------------------------------------------------------------- rule 5: brute force
 
 
-def failure_bursts(logs: DataFrame, failures: int, window_seconds: int, bucket_seconds: int) -> DataFrame:
-    """Per user with failures: ``total_failures`` (all failure rows, untimed included)
-    and ``burst`` (some failure at t has ``failures`` failures in [t, t + W]).
+def burst_hits(seconds: DataFrame, failures: int, window_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Per timed failure (user, sec): ``hit`` when at least ``failures`` failures of the
+    user fall in [sec, sec + W]. Copies made by bucketing carry ``counted`` false.
 
     Some window holds N failures exactly when some failure's (N-1)th successor in time
     order is at most W later, so a ``lead`` over the sorted timeline replaces a frame.
     """
     n = max(int(failures), 1)
-    fails = logs.filter((F.col("status") == "fail") & F.col("user").isNotNull()).select("user", _timed(logs))
-    timed = bucketed_timeline(fails.filter(F.col("sec").isNotNull()), bucket_seconds, window_seconds)
+    timed = bucketed_timeline(seconds.select("user", "sec"), bucket_seconds, window_seconds)
     order = Window.partitionBy("user", "bucket").orderBy("sec")
     nth = F.lead("sec", n - 1).over(order)
-    hits = timed.select(
+    return timed.select(
         "user",
         F.col("anchor").alias("counted"),
         F.coalesce(F.col("anchor") & (nth - F.col("sec") <= F.lit(int(window_seconds))), F.lit(False)).alias("hit"),
     )
+
+
+def failure_bursts(logs: DataFrame, failures: int, window_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Per user with failures: ``total_failures`` (all failure rows, untimed included)
+    and ``burst`` (some failure at t has ``failures`` failures in [t, t + W])."""
+    fails = logs.filter((F.col("status") == "fail") & F.col("user").isNotNull()).select("user", _timed(logs))
+    hits = burst_hits(fails.filter(F.col("sec").isNotNull()), failures, window_seconds, bucket_seconds)
     untimed = fails.filter(F.col("sec").isNull()).select("user", F.lit(True).alias("counted"), F.lit(False).alias("hit"))
     return hits.unionByName(untimed).groupBy("user").agg(
         F.count_if("counted").alias("total_failures"), F.max("hit").alias("burst")
@@ -197,11 +208,17 @@ def brute_force(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
     """
     n, w = thresholds.brute_force_failures, thresholds.brute_force_window_seconds
     per_user = failure_bursts(logs, n, w, thresholds.brute_force_bucket_seconds).filter("burst")
+    return brute_force_findings(per_user, thresholds)
+
+
+def brute_force_findings(per_user: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Rule 5 findings from flagged (user, total_failures) rows."""
+    n, w = thresholds.brute_force_failures, thresholds.brute_force_window_seconds
     return per_user.select(
         F.lit(HIGH).alias("severity"),
         F.lit(BRUTE_FORCE).alias("rule"),
         F.concat(F.lit("user:"), F.col("user")).alias("resource_id"),
-        F.col("total_failures"),
+        F.col("total_failures").cast("bigint").alias("total_failures"),
         F.format_string(
             "User %s has %d failed calls in total, with at least %d of them within %s minutes",
             F.col("user"),
@@ -236,6 +253,15 @@ def window_addresses(points: DataFrame, window_seconds: int, bucket_seconds: int
     return timed.withColumn("ips", F.collect_set("ip").over(frame)).filter("anchor")
 
 
+def earliest_address_windows(windows: DataFrame, min_addresses: int) -> DataFrame:
+    """Per user, the earliest anchored window with at least ``min_addresses`` addresses:
+    (user, sec, ips sorted). Windows sharing that second have identical address sets."""
+    qualifying = windows.filter(F.size("ips") >= F.lit(int(min_addresses)))
+    return qualifying.groupBy("user").agg(
+        F.min("sec").alias("sec"), F.min_by(F.array_sort("ips"), F.col("sec")).alias("ips")
+    )
+
+
 def suspicious_ip(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Rule 6: users whose sign-ins show K distinct addresses within W seconds.
 
@@ -244,8 +270,12 @@ def suspicious_ip(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     """
     k, w = thresholds.suspicious_ip_count, thresholds.suspicious_ip_window_seconds
     windows = window_addresses(sign_in_points(logs), w, thresholds.suspicious_ip_bucket_seconds)
-    qualifying = windows.filter(F.size("ips") >= F.lit(int(k)))
-    earliest = qualifying.groupBy("user").agg(F.min_by(F.array_sort("ips"), F.col("sec")).alias("ips"))
+    return suspicious_ip_findings(earliest_address_windows(windows, k), thresholds)
+
+
+def suspicious_ip_findings(earliest: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Rule 6 findings from (user, ips) rows, ips sorted."""
+    w = thresholds.suspicious_ip_window_seconds
     listed = F.array_join(F.col("ips"), ", ")
     return earliest.select(
         F.lit(HIGH).alias("severity"),
