@@ -25,5 +25,8 @@ def first_element_field(array_path: str, field: str) -> Column:
 
 
 def non_empty(c: Column) -> Column:
-    """True when the value is neither null nor the empty string (never null itself)."""
-    return F.coalesce(c != "", F.lit(False))
+    """True when the value is neither null nor the empty string (never null itself).
+
+    Written as two plain comparisons so that Parquet scans receive it as pushed filters.
+    """
+    return c.isNotNull() & (c != "")

@@ -150,15 +150,17 @@ def monitoring_disabled(resources: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- timeline buckets
 
 
-def bucketed_timeline(events: DataFrame, bucket_seconds: int, window_seconds: int) -> DataFrame:
+def bucketed_timeline(events: DataFrame, bucket_seconds: int, window_seconds: int, untimed_spread: int = 64) -> DataFrame:
     """Adds ``bucket`` and ``anchor`` to rows with a ``sec`` column (see module doc).
 
-    Rows with a null ``sec`` keep one copy with a null bucket.
+    Rows with a null ``sec`` keep one copy in one of ``untimed_spread`` negative buckets
+    chosen by a hash of the row, so untimed rows of a busy user are spread too.
     """
     b = max(int(bucket_seconds), int(window_seconds), 1)
     bucket = F.floor(F.col("sec") / F.lit(b))
     offset = F.col("sec") - bucket * F.lit(b)
-    own = F.struct(bucket.alias("bucket"), F.lit(True).alias("anchor"))
+    untimed = -1 - F.pmod(F.xxhash64(*events.columns), F.lit(int(untimed_spread)))
+    own = F.struct(F.coalesce(bucket, untimed).alias("bucket"), F.lit(True).alias("anchor"))
     borrowed = F.struct((bucket - 1).alias("bucket"), F.lit(False).alias("anchor"))
     copies = F.when(offset < F.lit(int(window_seconds)), F.array(own, borrowed)).otherwise(F.array(own))
     return events.select("*", F.inline(copies))
@@ -172,14 +174,15 @@ def _timed(logs: DataFrame) -> Column:
 
 
 def burst_hits(seconds: DataFrame, failures: int, window_seconds: int, bucket_seconds: int) -> DataFrame:
-    """Per timed failure (user, sec): ``hit`` when at least ``failures`` failures of the
-    user fall in [sec, sec + W]. Copies made by bucketing carry ``counted`` false.
+    """Per failure (user, sec, ...): ``hit`` when at least ``failures`` failures of the
+    user fall in [sec, sec + W]; untimed failures never hit. Copies made by bucketing
+    carry ``counted`` false, so counting ``counted`` rows gives each user's failures.
 
     Some window holds N failures exactly when some failure's (N-1)th successor in time
     order is at most W later, so a ``lead`` over the sorted timeline replaces a frame.
     """
     n = max(int(failures), 1)
-    timed = bucketed_timeline(seconds.select("user", "sec"), bucket_seconds, window_seconds)
+    timed = bucketed_timeline(seconds, bucket_seconds, window_seconds)
     order = Window.partitionBy("user", "bucket").orderBy("sec")
     nth = F.lead("sec", n - 1).over(order)
     return timed.select(
@@ -191,13 +194,14 @@ def burst_hits(seconds: DataFrame, failures: int, window_seconds: int, bucket_se
 
 def failure_bursts(logs: DataFrame, failures: int, window_seconds: int, bucket_seconds: int) -> DataFrame:
     """Per user with failures: ``total_failures`` (all failure rows, untimed included)
-    and ``burst`` (some failure at t has ``failures`` failures in [t, t + W])."""
-    fails = logs.filter((F.col("status") == "fail") & F.col("user").isNotNull()).select("user", _timed(logs))
-    hits = burst_hits(fails.filter(F.col("sec").isNotNull()), failures, window_seconds, bucket_seconds)
-    untimed = fails.filter(F.col("sec").isNull()).select("user", F.lit(True).alias("counted"), F.lit(False).alias("hit"))
-    return hits.unionByName(untimed).groupBy("user").agg(
-        F.count_if("counted").alias("total_failures"), F.max("hit").alias("burst")
+    and ``burst`` (some failure at t has ``failures`` failures in [t, t + W]).
+
+    One scan: untimed failures travel through the same shuffle and only count."""
+    fails = logs.filter((F.col("status") == "fail") & F.col("user").isNotNull()).select(
+        "user", _timed(logs), "ip_address", "action", "resource_id"
     )
+    hits = burst_hits(fails, failures, window_seconds, bucket_seconds)
+    return hits.groupBy("user").agg(F.count_if("counted").alias("total_failures"), F.max("hit").alias("burst"))
 
 
 def brute_force(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
