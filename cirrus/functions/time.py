@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 EXTENDED_TIME = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
 # Compact form: YYYYMMDDTHHMMSS with an optional 'Z'.
 COMPACT_TIME = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})Z?\z"
-_CANONICAL = "$1-$2-$3 $4:$5:$6"
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -20,13 +19,16 @@ def parse_event_time(c: Column) -> Column:
 
     The written date and clock time are kept: a fraction is dropped, not rounded, and an
     offset is ignored, not applied. Any other shape, an impossible date or time, ``''`` and
-    null give null. Both accepted shapes are rewritten to ``yyyy-MM-dd HH:mm:ss`` and then
-    cast, so the calendar check is Spark's own.
+    null give null. A shape check picks the digits, which are reassembled as
+    ``yyyy-MM-dd HH:mm:ss`` and cast, so the calendar check is Spark's own.
     """
-    canonical = (
-        F.when(c.rlike(EXTENDED_TIME), F.regexp_replace(c, EXTENDED_TIME, _CANONICAL))
-        .when(c.rlike(COMPACT_TIME), F.regexp_replace(c, COMPACT_TIME, _CANONICAL))
+    extended = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
+    compact = F.concat_ws(
+        "",
+        F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"), F.substring(c, 7, 2), F.lit(" "),
+        F.substring(c, 10, 2), F.lit(":"), F.substring(c, 12, 2), F.lit(":"), F.substring(c, 14, 2),
     )
+    canonical = F.when(c.rlike(EXTENDED_TIME), extended).when(c.rlike(COMPACT_TIME), compact)
     return canonical.try_cast("timestamp_ntz")
 
 

@@ -36,3 +36,13 @@ def test_strip_blank_unicode(spark):
     )
     got = [r[0] for r in df.select(strip_blank(F.col("u"))).collect()]
     assert got == ["Kim", "bob", None, None, None, "a b"]
+
+
+def test_strip_blank_every_white_space_character(spark):
+    from cirrus.functions.text import WHITE_SPACE_CHARS
+
+    assert len(WHITE_SPACE_CHARS) == 25
+    values = [(f"{w}x{w}",) for w in WHITE_SPACE_CHARS] + [("\u00a0\u3000",), ("\u200bx",)]
+    df = spark.createDataFrame(values, "u string")
+    got = [r[0] for r in df.select(strip_blank(F.col("u"))).collect()]
+    assert got == ["x"] * 25 + [None, "\u200bx"]
