@@ -330,6 +330,15 @@ def admin_overuse_findings(daily: DataFrame, thresholds: Thresholds = DEFAULT_TH
 # ---------------------------------------------------------------- combined
 
 
+def rule_inputs(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The access-log rows that some behaviour rule reads: failures, sign-ins and the
+    administrator's calls. Staging these once lets rules 5-7 share one scan of the raw
+    records; the rules give the same findings over this subset as over all rows."""
+    return logs.filter(
+        (F.col("status") == "fail") | (F.col("action") == "ConsoleLogin") | (F.col("user") == thresholds.admin_user)
+    )
+
+
 def activity_findings(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Rules 5, 6 and 7 with their evidence count (and date, for rule 7)."""
     none_date = F.lit(None).cast("date").alias("evidence_date")

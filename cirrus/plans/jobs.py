@@ -78,10 +78,13 @@ def run_audit(
     """Normalizes both raw inputs, applies the eight rules and saves one report under
     ``output``; returns the saved findings with their positions.
 
-    The findings are stored once and everything after reads the stored copy, so the
-    rules never run twice and a lost executor only costs a re-read.
+    The raw records are read once: the rows the behaviour rules need are stored first, and
+    the three rules read that smaller table. The findings are stored once too and
+    everything after reads the stored copy, so a lost executor only costs a re-read.
     """
-    logs = act.normalize_activity(records)
+    activity_path = f"{output}/_rule_inputs"
+    rules.rule_inputs(act.normalize_activity(records), thresholds).write.mode("overwrite").parquet(activity_path)
+    logs = spark.read.parquet(activity_path)
     resources = inv.normalize_resources(buckets, instances, roles)
     found = rules.all_findings(resources, logs, thresholds)
     staged = f"{output}/_findings"
