@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cirrus.sources.tables import work_root
+
 
 def number_within(
     df: DataFrame,
@@ -25,15 +27,20 @@ def number_within(
     """Adds ``name`` = 1, 2, ... within each group, in ``order_by`` order, without gaps.
 
     Rows equal in every ordering key take consecutive positions in an arbitrary order.
-    The cost is one range-partitioned sort of the data and one join with a table of at
-    most (groups + tasks) rows.
+    The cost is one range-partitioned sort of the data, one checkpoint of the sorted rows
+    and one join with a table of at most (groups + tasks) rows.
     """
     group_cols = list(group_cols)
     keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_by)
+    work_root(df.sparkSession)
+    # Task ids and row ids must be identical for both uses below, whatever adaptive
+    # execution does to each read and whichever executor is lost, so the tagged rows are
+    # checkpointed to the shared work folder once and read from there.
     placed = (
         df.orderBy(*keys)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     per_task = placed.groupBy("_task", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")

@@ -70,4 +70,5 @@ def test_no_python_in_plans(spark, folder, job):
 def test_ranking_has_no_single_partition_window(spark, folder):
     text = plan_text(reports.findings_ranked(spark, folder))
     assert "SinglePartition" not in text
-    assert "rangepartitioning" in text.lower()
+    assert "Scan ExistingRDD" in text
+    assert "row_number" not in text
