@@ -46,3 +46,10 @@ def test_strip_blank_every_white_space_character(spark):
     df = spark.createDataFrame(values, "u string")
     got = [r[0] for r in df.select(strip_blank(F.col("u"))).collect()]
     assert got == ["x"] * 25 + [None, "\u200bx"]
+
+
+def test_recommended_session_settings(spark):
+    from cirrus.session import RECOMMENDED_CONF
+
+    assert RECOMMENDED_CONF["spark.sql.session.timeZone"] == "UTC"
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
