@@ -6,7 +6,8 @@ declared as arrays of raw JSON text, so a syntactically corrupt document stops t
 instead of silently yielding zero rows. Each element is then typed on its own with
 ``from_json``; a field of the wrong JSON type becomes null while its siblings survive.
 ``from_json`` alone would keep the JSON text of a number or object found where a string
-is declared, so string fields are also checked against the element's variant form.
+is declared, so string text that looks like such a value is checked against the
+element's variant form.
 
 Multi-line documents cannot be split, so parallelism comes from the number of files;
 line-delimited layouts (one document or one record per line) split freely.
@@ -14,7 +15,7 @@ line-delimited layouts (one document or one record per line) split freely.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,21 +30,42 @@ RECORD_PER_LINE = "record_per_line"
 INVENTORY_SECTIONS = {"S3Buckets": ("S3", BUCKET_DDL), "EC2Instances": ("EC2", INSTANCE_DDL), "IAMRoles": ("IAM", ROLE_DDL)}
 
 
-def _strict(parsed: Column, variant: Column, dtype: DataType) -> Column:
-    """``parsed`` with every string field nulled unless the JSON value there is a string."""
+def _looks_non_string(text: Column) -> Column:
+    """True when ``from_json`` text could stem from a number, boolean, object or array."""
+    return (
+        text.try_cast("double").isNotNull()
+        | text.isin("true", "false")
+        | text.startswith("{")
+        | text.startswith("[")
+    )
+
+
+def _strict(parsed: Column, root: Callable[[], Column], path: str, dtype: DataType) -> Column:
+    """``parsed`` with every string field nulled unless the JSON value there is a string.
+
+    The variant form of the record is only consulted for text that looks like a
+    non-string value, so clean records cost one cheap test per string field.
+    """
     if isinstance(dtype, StringType):
-        return F.when(F.schema_of_variant(variant) == "STRING", parsed)
+        wrong = _looks_non_string(parsed) & (
+            F.schema_of_variant(F.try_variant_get(root(), path, "variant")) != "STRING"
+        )
+        return F.when(wrong, F.lit(None).cast("string")).otherwise(parsed)
     if isinstance(dtype, StructType):
         fields = [
-            _strict(parsed.getField(f.name), F.try_variant_get(variant, f"$['{f.name}']", "variant"), f.dataType).alias(
-                f.name
-            )
+            _strict(parsed.getField(f.name), root, f"{path}['{f.name}']", f.dataType).alias(f.name)
             for f in dtype.fields
         ]
         return F.when(parsed.isNotNull(), F.struct(*fields))
     if isinstance(dtype, ArrayType) and _has_strings(dtype.elementType):
-        elements = F.try_variant_get(variant, "$", "array<variant>")
-        return F.transform(parsed, lambda e, i: _strict(e, F.get(elements, i), dtype.elementType))
+
+        def element(e: Column, i: Column) -> Column:
+            def item() -> Column:
+                return F.get(F.try_variant_get(root(), path, "array<variant>"), i)
+
+            return _strict(e, item, "$", dtype.elementType)
+
+        return F.transform(parsed, element)
     return parsed
 
 
@@ -57,11 +79,14 @@ def _has_strings(dtype: DataType) -> bool:
     return False
 
 
-def typed_element(text: Column, ddl: str) -> Column:
-    """One JSON object given as text, typed by ``ddl`` (see module doc). Fails on malformed text."""
+def typed_elements(df: DataFrame, text_col: str, ddl: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Each JSON object in ``text_col`` typed by ``ddl`` (see module doc), flattened, with
+    the ``keep`` columns in front. The object is parsed once, in its own projection, so
+    that field checks never repeat the parse."""
     schema = struct_of(ddl)
-    variant = F.parse_json(text)
-    return _strict(F.from_json(text, schema), variant, schema)
+    parsed = df.select(*keep, F.col(text_col).alias("_text"), F.from_json(F.col(text_col), schema).alias("_parsed"))
+    typed = _strict(F.col("_parsed"), lambda: F.parse_json(F.col("_text")), "$", schema)
+    return parsed.select(*keep, typed.alias("_typed")).select(*keep, "_typed.*")
 
 
 def _envelope(spark: SparkSession, paths: str | Sequence[str], ddl: str, multi_line: bool) -> DataFrame:
@@ -80,11 +105,14 @@ def read_activity_records(
     """
     if layout == RECORD_PER_LINE:
         lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
-        texts = lines.filter(F.trim("value") != "").select(F.col("value").alias("record"))
+        # parse_json fails on malformed text, so a corrupt line stops the read.
+        texts = lines.filter((F.trim("value") != "") & F.parse_json("value").isNotNull()).select(
+            F.col("value").alias("record")
+        )
     else:
         docs = _envelope(spark, paths, "Records ARRAY<STRING>", layout == DOCUMENT_PER_FILE)
         texts = docs.select(F.explode("Records").alias("record"))
-    return texts.select(typed_element(F.col("record"), ACTIVITY_RECORD_DDL).alias("r")).select("r.*")
+    return typed_elements(texts, "record", ACTIVITY_RECORD_DDL)
 
 
 def read_inventory_sections(
@@ -97,5 +125,6 @@ def read_inventory_sections(
     out = {}
     for name, (kind, ddl) in INVENTORY_SECTIONS.items():
         rows = docs.select("snapshot_at", F.explode(name).alias("element"))
-        out[kind] = rows.select(typed_element(F.col("element"), ddl).alias("e"), "snapshot_at").select("e.*", "snapshot_at")
+        typed = typed_elements(rows, "element", ddl, keep=["snapshot_at"])
+        out[kind] = typed.select(*[c for c in typed.columns if c != "snapshot_at"], "snapshot_at")
     return out
