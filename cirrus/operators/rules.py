@@ -250,20 +250,65 @@ def sign_in_points(logs: DataFrame) -> DataFrame:
     )
 
 
-def window_addresses(points: DataFrame, window_seconds: int, bucket_seconds: int) -> DataFrame:
-    """For every anchored sign-in: the set of addresses seen in [t, t + W]."""
-    timed = bucketed_timeline(points, bucket_seconds, window_seconds)
-    frame = Window.partitionBy("user", "bucket").orderBy("sec").rangeBetween(0, int(window_seconds))
-    return timed.withColumn("ips", F.collect_set("ip").over(frame)).filter("anchor")
-
-
-def earliest_address_windows(windows: DataFrame, min_addresses: int) -> DataFrame:
-    """Per user, the earliest anchored window with at least ``min_addresses`` addresses:
-    (user, sec, ips sorted). Windows sharing that second have identical address sets."""
-    qualifying = windows.filter(F.size("ips") >= F.lit(int(min_addresses)))
-    return qualifying.groupBy("user").agg(
-        F.min("sec").alias("sec"), F.min_by(F.array_sort("ips"), F.col("sec")).alias("ips")
+def address_counts(points: DataFrame, window_seconds: int, bucket_seconds: int) -> DataFrame:
+    """For every anchored sign-in (user, sec): ``n``, the distinct addresses in [sec, sec + W].
+
+    A sign-in from address x at second s is x's first appearance in the window of every
+    anchor t with max(previous x sign-in + 1, s - W) <= t <= s, so each sign-in adds 1 over
+    that interval of anchor times, and a running sum over interval starts and ends gives
+    every anchor's count. This costs a sort, not a pass over each window. Inside one
+    (user, bucket) partition the previous sign-in of x may be missing only when it lies
+    before the bucket, where no anchor of the bucket can tell the difference.
+    """
+    w = int(window_seconds)
+    # One shuffle by (user, bucket) serves both windows below.
+    timed = bucketed_timeline(points.select("user", "sec", "ip"), bucket_seconds, window_seconds).repartition(
+        "user", "bucket"
+    )
+    same_address = Window.partitionBy("user", "bucket", "ip").orderBy("sec")
+    first_anchor = F.greatest(F.coalesce(F.lag("sec").over(same_address) + 1, F.col("sec") - w), F.col("sec") - w)
+    spans = timed.withColumn("_from", first_anchor)
+    events = spans.select(
+        "user",
+        "bucket",
+        F.inline(
+            F.array(
+                F.struct(F.col("_from").alias("at"), F.lit(1).alias("d"), F.lit(False).alias("probe")),
+                F.struct((F.col("sec") + 1).alias("at"), F.lit(-1).alias("d"), F.lit(False).alias("probe")),
+                F.struct(F.col("sec").alias("at"), F.lit(0).alias("d"), F.col("anchor").alias("probe")),
+            )
+        ),
+    )
+    running = Window.partitionBy("user", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    counted = events.withColumn("n", F.sum("d").over(running))
+    return counted.filter("probe").select("user", F.col("at").alias("sec"), F.col("n").cast("bigint").alias("n"))
+
+
+def window_addresses(points: DataFrame, anchors: DataFrame, window_seconds: int, bucket_seconds: int) -> DataFrame:
+    """The sorted addresses of the window [sec, sec + W] of each (user, sec) in ``anchors``.
+
+    Anchors are few (one per flagged user); each is matched to the sign-ins of its own
+    (user, bucket) partition, so a busy user's timeline is never gathered in one place.
+    The anchor table is the end of an aggregation, so rather than counting it first (which
+    would run that aggregation twice) the join is left to adaptive execution, which
+    broadcasts it when its measured size is under the broadcast threshold.
+    """
+    b = max(int(bucket_seconds), int(window_seconds), 1)
+    timed = bucketed_timeline(points.select("user", "sec", "ip"), bucket_seconds, window_seconds)
+    wanted = anchors.select("user", F.col("sec").alias("_t0"), F.floor(F.col("sec") / F.lit(b)).alias("bucket"))
+    inside = timed.join(wanted, ["user", "bucket"]).filter(
+        (F.col("sec") >= F.col("_t0")) & (F.col("sec") <= F.col("_t0") + F.lit(int(window_seconds)))
     )
+    return inside.groupBy("user", F.col("_t0").alias("sec")).agg(F.array_sort(F.collect_set("ip")).alias("ips"))
+
+
+def earliest_address_windows(
+    points: DataFrame, counts: DataFrame, min_addresses: int, window_seconds: int, bucket_seconds: int
+) -> DataFrame:
+    """Per user, the earliest anchor whose window holds ``min_addresses`` addresses, with
+    those addresses: (user, sec, ips)."""
+    earliest = counts.filter(F.col("n") >= F.lit(int(min_addresses))).groupBy("user").agg(F.min("sec").alias("sec"))
+    return window_addresses(points, earliest, window_seconds, bucket_seconds)
 
 
 def suspicious_ip(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -273,8 +318,9 @@ def suspicious_ip(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     addresses sorted by code point. Null addresses are ignored.
     """
     k, w = thresholds.suspicious_ip_count, thresholds.suspicious_ip_window_seconds
-    windows = window_addresses(sign_in_points(logs), w, thresholds.suspicious_ip_bucket_seconds)
-    return suspicious_ip_findings(earliest_address_windows(windows, k), thresholds)
+    b = thresholds.suspicious_ip_bucket_seconds
+    points = sign_in_points(logs)
+    return suspicious_ip_findings(earliest_address_windows(points, address_counts(points, w, b), k, w, b), thresholds)
 
 
 def suspicious_ip_findings(earliest: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -373,47 +419,43 @@ def threshold_sweep(
     logs: DataFrame,
     failure_counts: Sequence[int] = tuple(range(3, 11)),
     failure_windows: Sequence[int] = (60, 300, 900, 3600),
-    address_counts: Sequence[int] = (2, 3, 4, 5),
+    address_counts_grid: Sequence[int] = (2, 3, 4, 5),
     address_windows: Sequence[int] = (300, 1800, 3600),
     bucket_seconds: int = 7200,
 ) -> DataFrame:
-    """Users flagged by rules 5 and 6 for every grid setting, in one pass per rule.
+    """Users flagged by rules 5 and 6 for every grid setting.
 
-    Per user, the largest window count (rule 5) and the largest distinct-address count
-    (rule 6) are computed once per window length; a user is flagged at threshold N
-    exactly when that maximum reaches N.
+    Rule 5: per user, the shortest span holding N consecutive failures is the least
+    ``lead(sec, N-1) - sec``; the user is flagged at (N, W) when it is at most W, so one
+    sorted pass serves the whole grid. Rule 6: per window length, the largest distinct
+    address count of any window (see :func:`address_counts`); flagged at (K, W) when it
+    reaches K.
     """
+    widest = max(failure_windows)
     fails = logs.filter((F.col("status") == "fail") & F.col("user").isNotNull() & F.col("timestamp").isNotNull())
-    fails = bucketed_timeline(fails.select("user", _timed(logs)), max(bucket_seconds, *failure_windows), max(failure_windows))
+    fails = bucketed_timeline(fails.select("user", _timed(logs)), max(bucket_seconds, widest), widest)
     order = Window.partitionBy("user", "bucket").orderBy("sec")
-    counts = [
-        F.count(F.lit(1)).over(order.rangeBetween(0, int(w))).alias(f"_f{i}") for i, w in enumerate(failure_windows)
+    spans = [
+        F.when(F.col("anchor"), F.lead("sec", max(int(n), 1) - 1).over(order) - F.col("sec")).alias(f"_s{n}")
+        for n in failure_counts
     ]
-    fail_max = (
-        fails.select("user", "anchor", *counts)
-        .filter("anchor")
-        .groupBy("user")
-        .agg(*[F.max(f"_f{i}").alias(f"_f{i}") for i in range(len(failure_windows))])
+    shortest = fails.select("user", *spans).groupBy("user").agg(
+        *[F.min(f"_s{n}").alias(f"_s{n}") for n in failure_counts]
     )
-    fail_cells = [(n, w, f"_f{i}") for i, w in enumerate(failure_windows) for n in failure_counts]
+    fail_cells = [(n, w, F.col(f"_s{n}") <= F.lit(int(w))) for w in failure_windows for n in failure_counts]
 
     points = sign_in_points(logs)
-    points = bucketed_timeline(points, max(bucket_seconds, *address_windows), max(address_windows))
-    sets = [
-        F.size(F.collect_set("ip").over(order.rangeBetween(0, int(w)))).alias(f"_a{i}")
-        for i, w in enumerate(address_windows)
+    most = None
+    for i, w in enumerate(address_windows):
+        per_user = address_counts(points, w, max(bucket_seconds, w)).groupBy("user").agg(F.max("n").alias(f"_a{i}"))
+        most = per_user if most is None else most.join(per_user, "user", "full")
+    addr_cells = [
+        (k, w, F.col(f"_a{i}") >= F.lit(int(k))) for i, w in enumerate(address_windows) for k in address_counts_grid
     ]
-    addr_max = (
-        points.select("user", "anchor", *sets)
-        .filter("anchor")
-        .groupBy("user")
-        .agg(*[F.max(f"_a{i}").alias(f"_a{i}") for i in range(len(address_windows))])
-    )
-    addr_cells = [(k, w, f"_a{i}") for i, w in enumerate(address_windows) for k in address_counts]
 
-    def grid(per_user: DataFrame, rule: str, cells: list[tuple[int, int, str]]) -> DataFrame:
+    def grid(per_user: DataFrame, rule: str, cells: list) -> DataFrame:
         tallies = per_user.agg(
-            *[F.count_if(F.col(c) >= F.lit(int(n))).alias(f"_c{j}") for j, (n, _, c) in enumerate(cells)]
+            *[F.count_if(F.coalesce(c, F.lit(False))).alias(f"_c{j}") for j, (_, _, c) in enumerate(cells)]
         )
         rows = F.array(
             *[
@@ -428,4 +470,4 @@ def threshold_sweep(
         )
         return tallies.select(F.inline(rows))
 
-    return grid(fail_max, BRUTE_FORCE, fail_cells).unionByName(grid(addr_max, SUSPICIOUS_IP, addr_cells))
+    return grid(shortest, BRUTE_FORCE, fail_cells).unionByName(grid(most, SUSPICIOUS_IP, addr_cells))

@@ -16,7 +16,6 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from cirrus.functions.time import parse_event_time
 from cirrus.schemas import ACCESS_LOG_COLUMNS, RESOURCE_COLUMNS
-from cirrus.sources.tables import broadcast_if_small
 
 CSV_OPTIONS = {"header": "true", "lineSep": "\r\n", "quote": '"', "escape": '"'}
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -67,7 +66,8 @@ def read_cells(spark: SparkSession, paths: str | Sequence[str], columns: Sequenc
     header_like = F.forall(present, lambda x: F.array_contains(names, x)) & (F.size(present) > 0)
     headers = raw.filter(header_like).select(F.col("file").alias("_hfile"), F.col("cells").alias("header"))
     data = raw.filter(~header_like)
-    bound = data.join(broadcast_if_small(headers), data["file"] == headers["_hfile"], "inner")
+    # One header row per file: adaptive execution broadcasts it from its measured size.
+    bound = data.join(headers, data["file"] == headers["_hfile"], "inner")
 
     def cell(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name))

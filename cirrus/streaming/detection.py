@@ -131,12 +131,13 @@ class ActivityDetector:
         t = self.t
         touched = signals.filter("sign_in").select("user", "span").distinct()
         history = self._history(touched, "sign_in", [-1, 0, 1]).select("user", "sec", "ip").distinct()
-        windows = rules.window_addresses(history, t.suspicious_ip_window_seconds, t.suspicious_ip_bucket_seconds)
+        w, b = t.suspicious_ip_window_seconds, t.suspicious_ip_bucket_seconds
+        counts = rules.address_counts(history, w, b)
         anchors = touched.select("user", F.explode(F.array(F.col("span") - 1, F.col("span"))).alias("span")).distinct()
-        windows = windows.withColumn("span", F.floor(F.col("sec") / F.lit(self.span))).join(
+        counts = counts.withColumn("span", F.floor(F.col("sec") / F.lit(self.span))).join(
             broadcast_if_small(anchors), ["user", "span"], "left_semi"
         )
-        found = rules.earliest_address_windows(windows, t.suspicious_ip_count)
+        found = rules.earliest_address_windows(history, counts, t.suspicious_ip_count, w, b)
         merged = self._version("sign_ins", batch_id - 1, SIGN_INS_DDL).unionByName(found.select("user", "sec", "ips"))
         # The earliest window wins; for the same second the later reading holds every address.
         best = F.min_by(F.struct("sec", "ips"), F.struct(F.col("sec"), (-F.size("ips")).alias("n")))
