@@ -250,38 +250,50 @@ def sign_in_points(logs: DataFrame) -> DataFrame:
     )
 
 
-def address_counts(points: DataFrame, window_seconds: int, bucket_seconds: int) -> DataFrame:
-    """For every anchored sign-in (user, sec): ``n``, the distinct addresses in [sec, sec + W].
+def address_counts_by_window(points: DataFrame, windows: Sequence[int], bucket_seconds: int) -> DataFrame:
+    """For every anchored sign-in (user, sec) and window length W: ``n``, the number of
+    distinct addresses in [sec, sec + W].
 
     A sign-in from address x at second s is x's first appearance in the window of every
     anchor t with max(previous x sign-in + 1, s - W) <= t <= s, so each sign-in adds 1 over
     that interval of anchor times, and a running sum over interval starts and ends gives
     every anchor's count. This costs a sort, not a pass over each window. Inside one
     (user, bucket) partition the previous sign-in of x may be missing only when it lies
-    before the bucket, where no anchor of the bucket can tell the difference.
+    before the bucket, where no anchor of the bucket can tell the difference. All window
+    lengths share one bucketing (by the longest) and one shuffle.
     """
-    w = int(window_seconds)
+    widest = max(int(w) for w in windows)
+    timed = bucketed_timeline(points.select("user", "sec", "ip"), max(int(bucket_seconds), widest), widest)
     # One shuffle by (user, bucket) serves both windows below.
-    timed = bucketed_timeline(points.select("user", "sec", "ip"), bucket_seconds, window_seconds).repartition(
-        "user", "bucket"
-    )
+    timed = timed.repartition("user", "bucket")
     same_address = Window.partitionBy("user", "bucket", "ip").orderBy("sec")
-    first_anchor = F.greatest(F.coalesce(F.lag("sec").over(same_address) + 1, F.col("sec") - w), F.col("sec") - w)
-    spans = timed.withColumn("_from", first_anchor)
-    events = spans.select(
+    previous = timed.withColumn("_prev", F.lag("sec").over(same_address))
+    lengths = previous.select("*", F.explode(F.array(*[F.lit(int(w)) for w in windows])).alias("W"))
+    first_anchor = F.greatest(
+        F.coalesce(F.col("_prev") + 1, F.col("sec") - F.col("W")), F.col("sec") - F.col("W")
+    )
+    events = lengths.select(
         "user",
         "bucket",
+        "W",
         F.inline(
             F.array(
-                F.struct(F.col("_from").alias("at"), F.lit(1).alias("d"), F.lit(False).alias("probe")),
+                F.struct(first_anchor.alias("at"), F.lit(1).alias("d"), F.lit(False).alias("probe")),
                 F.struct((F.col("sec") + 1).alias("at"), F.lit(-1).alias("d"), F.lit(False).alias("probe")),
                 F.struct(F.col("sec").alias("at"), F.lit(0).alias("d"), F.col("anchor").alias("probe")),
             )
         ),
     )
-    running = Window.partitionBy("user", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("user", "bucket", "W").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
     counted = events.withColumn("n", F.sum("d").over(running))
-    return counted.filter("probe").select("user", F.col("at").alias("sec"), F.col("n").cast("bigint").alias("n"))
+    return counted.filter("probe").select(
+        "user", F.col("at").alias("sec"), F.col("W").cast("int").alias("W"), F.col("n").cast("bigint").alias("n")
+    )
+
+
+def address_counts(points: DataFrame, window_seconds: int, bucket_seconds: int) -> DataFrame:
+    """(user, sec, n) for one window length; see :func:`address_counts_by_window`."""
+    return address_counts_by_window(points, [window_seconds], bucket_seconds).drop("W")
 
 
 def window_addresses(points: DataFrame, anchors: DataFrame, window_seconds: int, bucket_seconds: int) -> DataFrame:
@@ -445,10 +457,10 @@ def threshold_sweep(
     fail_cells = [(n, w, F.col(f"_s{n}") <= F.lit(int(w))) for w in failure_windows for n in failure_counts]
 
     points = sign_in_points(logs)
-    most = None
-    for i, w in enumerate(address_windows):
-        per_user = address_counts(points, w, max(bucket_seconds, w)).groupBy("user").agg(F.max("n").alias(f"_a{i}"))
-        most = per_user if most is None else most.join(per_user, "user", "full")
+    counts = address_counts_by_window(points, address_windows, bucket_seconds)
+    most = counts.groupBy("user").agg(
+        *[F.max(F.when(F.col("W") == int(w), F.col("n"))).alias(f"_a{i}") for i, w in enumerate(address_windows)]
+    )
     addr_cells = [
         (k, w, F.col(f"_a{i}") >= F.lit(int(k))) for i, w in enumerate(address_windows) for k in address_counts_grid
     ]
