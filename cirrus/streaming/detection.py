@@ -33,7 +33,6 @@ from cirrus.config import DEFAULT_THRESHOLDS, Thresholds
 from cirrus.functions.time import epoch_seconds
 from cirrus.operators import rules
 from cirrus.operators.activity import normalize_activity
-from cirrus.sources.tables import broadcast_if_small
 
 DAY_SECONDS = 86400
 
@@ -101,13 +100,14 @@ class ActivityDetector:
         """Stored signals of ``kind`` for the touched (user, span) pairs and their neighbours.
 
         The list of spans is bounded by the time range one batch covers, so it is fetched
-        to filter stored partitions by name; the (user, span) pairs stay distributed.
+        to filter stored partitions by name; the (user, span) pairs stay distributed and the
+        semi-join is left to adaptive execution, which broadcasts them when small.
         """
         wanted = touched.select("user", F.explode(F.array(*[F.col("span") + d for d in neighbours])).alias("span"))
         wanted = wanted.distinct()
         spans = [r[0] for r in wanted.select("span").distinct().collect()]
         stored = self.spark.read.parquet(self._path("signals")).filter(F.col("span").isin(spans) & F.col(kind))
-        return stored.join(broadcast_if_small(wanted), ["user", "span"], "left_semi")
+        return stored.join(wanted, ["user", "span"], "left_semi")
 
     def _update_bursts(self, signals: DataFrame, batch_id: int) -> DataFrame:
         t = self.t
@@ -135,7 +135,7 @@ class ActivityDetector:
         counts = rules.address_counts(history, w, b)
         anchors = touched.select("user", F.explode(F.array(F.col("span") - 1, F.col("span"))).alias("span")).distinct()
         counts = counts.withColumn("span", F.floor(F.col("sec") / F.lit(self.span))).join(
-            broadcast_if_small(anchors), ["user", "span"], "left_semi"
+            anchors, ["user", "span"], "left_semi"
         )
         found = rules.earliest_address_windows(history, counts, t.suspicious_ip_count, w, b)
         merged = self._version("sign_ins", batch_id - 1, SIGN_INS_DDL).unionByName(found.select("user", "sec", "ips"))
