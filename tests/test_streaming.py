@@ -54,8 +54,8 @@ def test_incremental_detection_equals_batch_rules(spark, scratch):
     recs = made_up_records(11)
     t = rules.Thresholds(brute_force_failures=3, suspicious_ip_count=2)
     parts = slices(recs, 5)
-    for round_parts in (parts[:2], parts[2:]):
-        for p in round_parts:
+    for landed in (parts[:2], parts[2:]):
+        for p in landed:
             land(spark, p, f"{scratch}/landing/p{parts.index(p)}")
         source = raw_activity_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1)
         detection.start_detection(source, f"{scratch}/state", f"{scratch}/ck", t).awaitTermination()
