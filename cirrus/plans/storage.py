@@ -89,7 +89,14 @@ def write_access_logs_by_date(spark: SparkSession, data_dir: str, output: str |
     rows share one null-date partition.
     """
     output = output or fresh_path(spark, "access_logs_by_date")
-    logs = access_logs(spark, data_dir).withColumn("event_date", F.to_date("timestamp"))
-    logs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(output)
+    write_logs_by_date(access_logs(spark, data_dir), output)
     stored = spark.read.parquet(output)
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def write_logs_by_date(logs: DataFrame, path: str) -> None:
+    """Writes access-log rows under ``event_date=`` folders, replacing only the dates present
+    in ``logs`` (dynamic partition overwrite); readers filtering on event_date then list
+    and read just those folders."""
+    dated = logs.withColumn("event_date", F.to_date("timestamp"))
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)

@@ -121,3 +121,30 @@ def test_reports_distributed_and_single_document(spark, scratch):
     write_text(f"{scratch}/empty/report_id=8/x.json", '{"findings": [{"severity": "LOW", "rule": "r", "resource_id": "x", "reason": "y"}]}\n')
     got = rows(report_io.read_report_documents(spark, f"{scratch}/empty"))
     assert got == [(8, "unknown", "LOW", "r", "x", "y")]
+
+
+def test_rewriting_a_date_keeps_other_dates(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from cirrus.plans.storage import write_logs_by_date
+    from cirrus.schemas import ACCESS_LOG_DDL
+
+    day1 = dt.datetime(2024, 3, 1, 8)
+    day2 = dt.datetime(2024, 3, 2, 8)
+    first = spark.createDataFrame(
+        [(day1, "a", "1.1.1.1", "x", "r", "fail"), (day2, "b", "1.1.1.1", "x", "r", "fail"), (None, "c", None, "x", "r", "fail")],
+        ACCESS_LOG_DDL,
+    )
+    write_logs_by_date(first, f"{scratch}/logs")
+    again = spark.createDataFrame([(day1, "z", "2.2.2.2", "y", "r", "success")] * 2, ACCESS_LOG_DDL)
+    write_logs_by_date(again, f"{scratch}/logs")
+    stored = spark.read.parquet(f"{scratch}/logs")
+    per_day = {r.event_date: r["count"] for r in stored.groupBy("event_date").count().collect()}
+    assert per_day == {dt.date(2024, 3, 1): 2, dt.date(2024, 3, 2): 1, None: 1}
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        stored.filter(F.col("event_date") == dt.date(2024, 3, 2)).explain("formatted")
+    assert "PartitionFilters: [isnotnull(event_date" in buf.getvalue()
