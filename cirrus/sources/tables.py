@@ -59,7 +59,12 @@ def work_root(spark: SparkSession) -> str:
     When the setting is absent on a local master (tests, single-machine runs) a private
     folder is created and registered; on a cluster the setting must be given.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
     master = spark.sparkContext.master
