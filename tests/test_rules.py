@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cirrus.config import Thresholds
 from cirrus.operators import rules
@@ -188,3 +189,15 @@ def test_threshold_sweep_matches_rules_and_is_monotone(spark):
             assert sweep[("Suspicious IP Behaviour", k, w)] == len(suspicious_by_definition(entries, k, w))
     assert sweep[("Brute Force Attempt", 3, 300)] >= sweep[("Brute Force Attempt", 5, 300)]
     assert sweep[("Brute Force Attempt", 5, 60)] <= sweep[("Brute Force Attempt", 5, 300)]
+
+
+def test_one_busy_user_is_spread_over_many_partitions(spark):
+    # one user with a failure every 20 seconds for a day
+    entries = [log("busy", s) for s in range(0, 86400, 20)]
+    df = logs(spark, entries).select("user", rules.epoch_seconds(F.col("timestamp")).alias("sec"))
+    timed = rules.bucketed_timeline(df, 3600, 300)
+    assert timed.filter("anchor").select("bucket").distinct().count() == 24
+    assert timed.filter("anchor").count() == len(entries)
+    assert timed.filter("NOT anchor").count() == 24 * 15
+    got = flagged(rules.brute_force(logs(spark, entries)))
+    assert got["user:busy"].total_failures == len(entries)
