@@ -237,17 +237,17 @@ def brute_force_findings(per_user: DataFrame, thresholds: Thresholds = DEFAULT_T
 
 
 def sign_in_points(logs: DataFrame) -> DataFrame:
-    """Distinct (user, second, address) of timed sign-ins; repeats in one second are one."""
-    return (
-        logs.filter(
-            (F.col("action") == "ConsoleLogin")
-            & F.col("user").isNotNull()
-            & F.col("timestamp").isNotNull()
-            & F.col("ip_address").isNotNull()
-        )
-        .select("user", _timed(logs), F.col("ip_address").alias("ip"))
-        .distinct()
-    )
+    """(user, second, address) of every timed sign-in with a known address.
+
+    Repeats of the same (user, second, address) are kept: in the address count below a
+    repeat's interval is empty, so removing them would only cost a shuffle.
+    """
+    return logs.filter(
+        (F.col("action") == "ConsoleLogin")
+        & F.col("user").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("ip_address").isNotNull()
+    ).select("user", _timed(logs), F.col("ip_address").alias("ip"))
 
 
 def address_counts_by_window(points: DataFrame, windows: Sequence[int], bucket_seconds: int) -> DataFrame:

@@ -130,7 +130,7 @@ class ActivityDetector:
     def _update_sign_ins(self, signals: DataFrame, batch_id: int) -> DataFrame:
         t = self.t
         touched = signals.filter("sign_in").select("user", "span").distinct()
-        history = self._history(touched, "sign_in", [-1, 0, 1]).select("user", "sec", "ip").distinct()
+        history = self._history(touched, "sign_in", [-1, 0, 1]).select("user", "sec", "ip")
         w, b = t.suspicious_ip_window_seconds, t.suspicious_ip_bucket_seconds
         counts = rules.address_counts(history, w, b)
         anchors = touched.select("user", F.explode(F.array(F.col("span") - 1, F.col("span"))).alias("span")).distinct()

@@ -201,3 +201,12 @@ def test_one_busy_user_is_spread_over_many_partitions(spark):
     assert timed.filter("NOT anchor").count() == 24 * 15
     got = flagged(rules.brute_force(logs(spark, entries)))
     assert got["user:busy"].total_failures == len(entries)
+
+
+def test_repeated_sign_ins_do_not_add_addresses(spark):
+    login = "ConsoleLogin"
+    entries = [log("r", 0, "success", login, "10.0.0.1")] * 4 + [log("r", 5, "success", login, "10.0.0.1")] * 3
+    entries += [log("s", 0, "success", login, "10.0.0.1")] * 3 + [log("s", 9, "success", login, "10.0.0.2")]
+    got = flagged(rules.suspicious_ip(logs(spark, entries)))
+    assert set(got) == {"user:s"}
+    assert (got["user:s"].ip_count, got["user:s"].ips) == (2, "10.0.0.1, 10.0.0.2")
