@@ -8,6 +8,7 @@ from cirrus.config import DEFAULT_THRESHOLDS, Thresholds
 from cirrus.operators import rules
 from cirrus.plans.activity import access_logs
 from cirrus.plans.inventory import current_resources
+from cirrus.sources.tables import work_root
 
 
 def rule_public_storage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +47,20 @@ def rule_admin_overuse(spark: SparkSession, data_dir: str, thresholds: Threshold
     return rules.admin_overuse(access_logs(spark, data_dir), thresholds)
 
 
+def rule_input_logs(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The access-log rows the three behaviour rules read, checkpointed once to the shared
+    work folder, so that the rules share one scan of the raw records instead of three."""
+    work_root(spark)
+    return rules.rule_inputs(access_logs(spark, data_dir), thresholds).checkpoint(eager=True)
+
+
 def activity_rules(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    return rules.activity_findings(access_logs(spark, data_dir), thresholds)
+    return rules.activity_findings(rule_input_logs(spark, data_dir, thresholds), thresholds)
 
 
 def all_findings(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    return rules.all_findings(current_resources(spark, data_dir), access_logs(spark, data_dir), thresholds)
+    logs = rule_input_logs(spark, data_dir, thresholds)
+    return rules.all_findings(current_resources(spark, data_dir), logs, thresholds)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

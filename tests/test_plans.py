@@ -72,3 +72,10 @@ def test_ranking_has_no_single_partition_window(spark, folder):
     assert "SinglePartition" not in text
     assert "Scan ExistingRDD" in text
     assert "row_number" not in text
+
+
+def test_behaviour_rules_share_one_scan_of_raw_records(spark, folder):
+    text = plan_text(detection.all_findings(spark, folder))
+    main_plan = text.split("===== Subqueries =====")[0]
+    assert scans(main_plan) == 3
+    assert main_plan.count("Scan ExistingRDD") >= 3
