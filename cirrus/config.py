@@ -52,6 +52,9 @@ HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
 SEVERITY_ORDER = [HIGH, MEDIUM, LOW]
 UNKNOWN_SEVERITY_RANK = len(SEVERITY_ORDER) + 1
 
+# Weight of one finding of each severity in a resource's risk score.
+SEVERITY_WEIGHTS = {HIGH: 3, MEDIUM: 2, LOW: 1}
+
 # Managed policy identifiers that classify an identity role; matched exactly.
 POLICY_PREFIX = "arn:aws:iam::aws:policy/"
 ADMIN_POLICIES = (POLICY_PREFIX + "AdministratorAccess", POLICY_PREFIX + "PowerUserAccess")

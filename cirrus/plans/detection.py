@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.config import DEFAULT_THRESHOLDS, Thresholds
-from cirrus.operators import rules
+from cirrus.operators import findings, rules
 from cirrus.plans.activity import access_logs
 from cirrus.plans.inventory import current_resources
 from cirrus.sources.tables import work_root
@@ -65,3 +65,8 @@ def all_findings(spark: SparkSession, data_dir: str, thresholds: Thresholds = DE
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.threshold_sweep(access_logs(spark, data_dir))
+
+
+def resource_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current resources with stacked configuration findings and a weighted risk score."""
+    return findings.resource_risk(rules.resource_findings(current_resources(spark, data_dir)))

@@ -87,3 +87,20 @@ def test_severity_trend(spark):
     )
     got = {r.report_id: (r.report_order, r.generated_at, r.total, r.delta_total) for r in fnd.severity_trend(df).collect()}
     assert got == {3: (1, "2024-03-01T00:00:00+00:00", 1, None), 5: (2, "2024-03-02T00:00:00+00:00", 2, 1), 9: (3, "unknown", 1, -1)}
+
+
+def test_resource_risk(spark):
+    rows_in = spark.createDataFrame(
+        [
+            ("HIGH", "Public Storage", "b1", "S3", "r"),
+            ("MEDIUM", "No Encryption", "b1", "S3", "r"),
+            ("LOW", "Monitoring Disabled", "i1", "EC2", "r"),
+            ("LOW", "Monitoring Disabled", "i1", "EC2", "r"),
+        ],
+        "severity STRING, rule STRING, resource_id STRING, resource_type STRING, reason STRING",
+    )
+    got = {r.resource_id: r for r in fnd.resource_risk(rows_in).collect()}
+    assert (got["b1"].findings, got["b1"].rules, got["b1"].worst_severity, got["b1"].risk_score) == (
+        2, ["No Encryption", "Public Storage"], "HIGH", 5,
+    )
+    assert (got["i1"].findings, got["i1"].rules, got["i1"].risk_score) == (2, ["Monitoring Disabled"], 2)
