@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cirrus.operators import activity as act
 from cirrus.operators import profiles
@@ -82,7 +81,3 @@ def activity_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 def activity_skipped_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.skipped_count(trail_events(spark, data_dir))
-
-
-def event_dates(logs: DataFrame) -> DataFrame:
-    return logs.withColumn("event_date", F.to_date("timestamp"))
