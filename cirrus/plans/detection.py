@@ -64,7 +64,7 @@ def all_findings(spark: SparkSession, data_dir: str, thresholds: Thresholds = DE
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.threshold_sweep(access_logs(spark, data_dir))
+    return rules.threshold_sweep(rule_input_logs(spark, data_dir))
 
 
 def resource_risk(spark: SparkSession, data_dir: str) -> DataFrame:
