@@ -43,3 +43,19 @@ def test_audit_from_raw_documents(spark, scratch):
     summary = report_io.read_written_summaries(spark, f"{scratch}/out/report").first()
     assert summary.generated_at == "2024-04-01T00:00:00+00:00"
     assert (summary.summary.total, summary.summary.HIGH, summary.summary.MEDIUM) == (4, 2, 2)
+
+
+def test_findings_report_saves_no_guidance(spark, data_root, scratch):
+    import datetime as dt
+
+    from cirrus.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    when = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    shown = jobs.findings_report(spark, folder, output=f"{scratch}/rep", generated_at=when)
+    assert "why_dangerous" in shown.columns and shown.filter("why_dangerous IS NOT NULL").count() > 0
+    saved = spark.read.json(f"{scratch}/rep/report/findings")
+    assert "why_dangerous" not in saved.columns and "real_world_fix" not in saved.columns
+    assert saved.count() == shown.count()
+    summary = report_io.read_written_summaries(spark, f"{scratch}/rep/report").first()
+    assert summary.generated_at == "2024-04-01T00:00:00+00:00" and summary.summary.total == shown.count()
