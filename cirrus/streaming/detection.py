@@ -74,6 +74,10 @@ class ActivityDetector:
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         logs = normalize_activity(records).filter(F.col("user").isNotNull())
         signals = self._store_signals(logs, batch_id)
+        # Spans this batch touches, with their neighbours: bounded by the batch's time range.
+        touched = signals.filter(F.col("sec").isNotNull()).select("span").distinct()
+        near = touched.select(F.explode(F.array(F.col("span") - 1, F.col("span"), F.col("span") + 1)).alias("span"))
+        self._spans = [r[0] for r in near.distinct().collect()]
         bursts = self._update_bursts(signals, batch_id)
         sign_ins = self._update_sign_ins(signals, batch_id)
         admin_days = self._update_admin_days(logs, batch_id)
@@ -99,14 +103,13 @@ class ActivityDetector:
     def _history(self, touched: DataFrame, kind: str, neighbours: list[int]) -> DataFrame:
         """Stored signals of ``kind`` for the touched (user, span) pairs and their neighbours.
 
-        The list of spans is bounded by the time range one batch covers, so it is fetched
-        to filter stored partitions by name; the (user, span) pairs stay distributed and the
+        The list of spans (collected once per batch, bounded by the time range one batch
+        covers) filters stored partitions by name; the (user, span) pairs stay distributed and the
         semi-join is left to adaptive execution, which broadcasts them when small.
         """
         wanted = touched.select("user", F.explode(F.array(*[F.col("span") + d for d in neighbours])).alias("span"))
         wanted = wanted.distinct()
-        spans = [r[0] for r in wanted.select("span").distinct().collect()]
-        stored = self.spark.read.parquet(self._path("signals")).filter(F.col("span").isin(spans) & F.col(kind))
+        stored = self.spark.read.parquet(self._path("signals")).filter(F.col("span").isin(self._spans) & F.col(kind))
         return stored.join(wanted, ["user", "span"], "left_semi")
 
     def _update_bursts(self, signals: DataFrame, batch_id: int) -> DataFrame:
