@@ -1,8 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Documents are labelled as a whole, so the words to learn from are found first: those that
-labelled toxic documents use in many more different contexts than clean ones. Contexts, not
-documents, are counted, because copies of one toxic text would make all its words look toxic.
+labelled toxic documents use far more than clean ones. A word needs many different words before
+it and many different documents around it: copies of one toxic text have the same contexts, and
+a long text is one document, so neither makes its ordinary words look toxic.
 The field then learns toxic words from their affixes, n-grams and neighbours. Its marginals mark
 the offending spans; their sum over a text becomes the document's score, calibrated on the
 labelled documents.
@@ -20,13 +21,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.llm.crf import WordTagger
-from cirrus.llm.texts import text_function
+from cirrus.llm.sketches import sketch
+from cirrus.llm.texts import staged, text_function
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}']*")
 TOXIC, CLEAN = "toxic", "clean"
 # Evidence, in standard errors of the log odds, that makes a word toxic.
 EVIDENCE = 3.0
-LEAST_CONTEXTS = 3
+
+
+def _families(marks: list[list[int]]) -> list[tuple[int, int]]:
+    """Gives each document's first mark the same family as all marks it is linked to."""
+    above: dict[int, int] = {}
+
+    def top(mark: int) -> int:
+        while (up := above.setdefault(mark, mark)) != mark:
+            above[mark] = above[up]
+            mark = up
+        return mark
+
+    for own in marks:
+        for mark in own[1:]:
+            above[top(mark)] = top(own[0])
+    return [(first, top(first)) for first in {own[0] for own in marks}]
 
 
 class ToxicityModel:
@@ -47,9 +64,8 @@ class ToxicityModel:
         known = labels.where("toxic is not null and doc_id is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
         kinds = [known.where(F.col("toxic") == kind).orderBy(draw, "doc_id").limit(documents) for kind in (True, False)]
         chosen = F.broadcast(kinds[0].union(kinds[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-        sample = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
-        words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{M}']*"), F.lit(0))
-        terms = cls._toxic_terms(sample.select("toxic", words.alias("words")))
+        sample = staged(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id"), "labelled-sample")
+        terms = cls._toxic_terms(sample)
         if not terms:
             return cls(None, [0.0, 0.0])
         tagger = WordTagger.fit(cls._labelled_chains(sample, terms))
@@ -61,15 +77,36 @@ class ToxicityModel:
 
     @staticmethod
     def _toxic_terms(sample: DataFrame) -> set[str]:
-        """Words whose contexts are mostly in toxic documents, by a lower bound of their log odds."""
-        before = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.coalesce(F.get("words", i - 1), F.lit("")).alias("before")))
-        contexts = sample.select("toxic", F.explode(F.array_distinct(before)).alias("c")).select("toxic", "c.*").distinct()
-        counts = contexts.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
-        totals = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
-        bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
-        odds = F.log(bad / good) - F.lit(math.log((totals[0] + 1) / (totals[1] + 1)))
-        strong = counts.where((F.col("bad") >= LEAST_CONTEXTS) & (odds / F.sqrt(1 / bad + 1 / good) >= EVIDENCE))
-        return {r["word"] for r in strong.orderBy(F.desc("bad"), "word").limit(5000).collect()}
+        """Words that mostly toxic documents use, by a lower bound of their log odds.
+
+        Documents that share any of their smallest shingle hashes are near-copies and count as one.
+        """
+
+        def describe(texts: list[str]) -> pd.DataFrame:
+            rows = []
+            for text in texts:
+                words = WORD.findall(text.lower())
+                pairs = sorted(set(zip(words, ["", *words[:-1]], strict=True)))
+                marks = sketch(" ".join(words), size=8).view(np.int64).tolist()
+                rows.append((marks, [p[0] for p in pairs], [p[1] for p in pairs]))
+            return pd.DataFrame(rows, columns=["marks", "word", "before"])
+
+        described = text_function("struct<marks: array<long>, word: array<string>, before: array<string>>", describe)
+        words = staged(sample.select("toxic", described("text").alias("d")).select("toxic", "d.*").where("size(marks) > 0"), "labelled-words")
+        families = F.broadcast(sample.sparkSession.createDataFrame(_families([r["marks"] for r in words.select("marks").collect()]), "mark long, family long"))
+        pairs = words.join(families, F.get("marks", F.lit(0)) == F.col("mark"))
+        uses = pairs.select("toxic", "family", F.explode(F.arrays_zip("word", "before")).alias("p")).select("toxic", "family", "p.*")
+
+        def counted(by: str) -> DataFrame:
+            distinct = uses.select("toxic", "word", by).distinct()
+            return distinct.groupBy("word").agg(F.count_if("toxic").alias(f"bad_{by}"), F.count_if(~F.col("toxic")).alias(f"good_{by}"))
+
+        sizes = {r[0]: r[1] for r in pairs.select("toxic", "family").distinct().groupBy("toxic").count().collect()}
+        counts = counted("before").join(counted("family"), "word")
+        bad, good = F.least("bad_before", "bad_family") + 0.5, F.greatest("good_before", "good_family") + 0.5
+        odds = F.log(bad / good) - F.lit(math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)))
+        strong = counts.where(odds / F.sqrt(1 / bad + 1 / good) >= EVIDENCE)
+        return {r["word"] for r in strong.orderBy(F.desc("bad_family"), "word").limit(5000).collect()}
 
     @staticmethod
     def _labelled_chains(sample: DataFrame, terms: set[str], around: int = 12) -> list[tuple[list[str], list[str]]]:
