@@ -13,9 +13,11 @@ from zlib import crc32
 
 import numpy as np
 
+from cirrus.llm.texts import Numbers
+
 FEATURES = 1 << 17
 # Words whose scores a worker remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 
 
 def word_features(word: str) -> list[int]:
@@ -114,31 +116,28 @@ class WordTagger:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.table = np.empty((0, len(self.labels)))
 
-    def _scores(self, words: list[str]) -> np.ndarray:
+    def _scores(self, chains: list[list[str]]) -> np.ndarray:
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            rows = [word_features(w) for w in new]
+        at = self.known.of(chains)
+        if self.known.new:
+            rows = [word_features(w) for w in self.known.new]
             starts = np.cumsum([0, *map(len, rows[:-1])])
-            scores = np.add.reduceat(self.weights[np.concatenate(rows)], starts, axis=0)
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            self.table = np.concatenate([self.table, scores])
-        return self.table[[known[w] for w in words]]
+            self.table = np.concatenate([self.table, np.add.reduceat(self.weights[np.concatenate(rows)], starts, axis=0)])
+            self.known.new = []
+        return self.table[at]
 
     def tag(self, chains: list[list[str]]) -> list[np.ndarray]:
         """For each chain of words, the probability of every label at every word."""
-        words = [w for chain in chains for w in chain]
         ends = np.cumsum([len(c) for c in chains])
-        if not words:
+        if not len(ends) or not ends[-1]:
             return [np.empty((0, len(self.labels))) for _ in chains]
-        first = np.zeros(len(words) + 1, dtype=bool)
+        first = np.zeros(ends[-1] + 1, dtype=bool)
         first[[0, *ends]] = True
-        return np.split(Chains(self._scores(words), first[:-1], self.start, self.moves).marginals(), ends[:-1])
+        return np.split(Chains(self._scores(chains), first[:-1], self.start, self.moves).marginals(), ends[:-1])
 
     @classmethod
     def fit(cls, chains: list[tuple[list[str], list[str]]], steps: int = 60, rate: float = 0.15, decay: float = 1e-4) -> WordTagger:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.llm.texts import blocks, staged, text_function
+from cirrus.llm.texts import Numbers, blocks, staged, text_function
 
 # Stands for the end of a text, and for what precedes its first word.
 END = 2
@@ -30,8 +30,8 @@ PROBE_BITS = 4
 SEGMENT_SHIFT = 52
 
 # Words whose hash and counts a worker remembers, and n-grams it counts before passing them on.
-KNOWN_WORDS = 400_000
-HELD_NGRAMS = 6_000_000
+KNOWN_WORDS = 250_000
+HELD_NGRAMS = 3_000_000
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -59,23 +59,23 @@ class _Words:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number = Numbers(start=1)
         self.values = self.describe(np.array([END], dtype=np.uint64))
 
     def read(self, texts: list[str]) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
         """Values of every token, end tokens included, and the number of tokens of each text."""
         if len(self.number) > KNOWN_WORDS:
             self._forget()
-        number, split = self.number, [t.encode().lower().split() for t in texts]
-        new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in number]
-        if new:
-            number.update(zip(new, range(len(number) + 1, len(number) + len(new) + 1), strict=True))
-            self.values = tuple(np.concatenate(v) for v in zip(self.values, self.describe(_word_hashes(new)), strict=True))
-        sizes = np.array([len(words) + 1 for words in split])
+        split = [t.encode().lower().split() for t in texts]
+        sizes = np.fromiter(map(len, split), np.int64, len(split)) + 1
         at = np.zeros(sizes.sum(), dtype=np.int64)
         inside = np.ones(len(at), dtype=bool)
         inside[np.cumsum(sizes) - 1] = False
-        at[inside] = [number[w] for words in split for w in words]
+        at[inside] = self.number.of(split)
+        if self.number.new:
+            described = self.describe(_word_hashes(self.number.new))
+            self.values = tuple(np.concatenate(v) for v in zip(self.values, described, strict=True))
+            self.number.new = []
         return tuple(v[at] for v in self.values), sizes
 
 

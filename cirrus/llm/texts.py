@@ -6,8 +6,10 @@ never read by name, so they may carry any name. A null text counts as an empty o
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from cirrus.sources.tables import fresh_path
 
 # Characters handed to a text function at once; one longer text still comes whole.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 
 ROW_KEY = "_row_key"
 
@@ -52,6 +54,23 @@ def text_function(returns: str, function: Callable[[list], pd.DataFrame | pd.Ser
     return lambda text: udf(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
 
+class Numbers(dict):
+    """Numbers things in order of first sight; ``new`` lists those not yet looked after."""
+
+    def __init__(self, start: int = 0):
+        super().__init__()
+        self.start, self.new = start, []
+
+    def __missing__(self, thing) -> int:
+        number = self[thing] = self.start + len(self)
+        self.new.append(thing)
+        return number
+
+    def of(self, lists: list[list]) -> np.ndarray:
+        """The numbers of all things in all lists, in one array."""
+        return np.fromiter(map(self.__getitem__, itertools.chain.from_iterable(lists)), np.int64, sum(map(len, lists)))
+
+
 def row_key() -> Column:
     """Names a document row by id and content; only rows repeated in both share a key."""
     return F.concat_ws(":", F.xxhash64("text").cast("string"), F.col("doc_id").cast("string"))
