@@ -86,7 +86,7 @@ class ToxicityModel:
             rows = []
             for text in texts:
                 words = WORD.findall(text.lower())
-                pairs = sorted(set(zip(words, ["", *words[:-1]], strict=True)))
+                pairs = sorted(set(zip(words, ["", *words[:-1]], strict=False)))
                 marks = sketch(" ".join(words), size=8).view(np.int64).tolist()
                 rows.append((marks, [p[0] for p in pairs], [p[1] for p in pairs]))
             return pd.DataFrame(rows, columns=["marks", "word", "before"])
