@@ -26,7 +26,7 @@ from cirrus.llm.texts import text_function
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Remembered pieces and token pairs, per worker.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 100_000
 
 
 def byte_alphabet() -> dict[str, int]:

@@ -17,7 +17,7 @@ from cirrus.llm.texts import Numbers
 
 FEATURES = 1 << 17
 # Words whose scores a worker remembers.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 
 
 def word_features(word: str) -> list[int]:

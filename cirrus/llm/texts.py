@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cirrus.sources.tables import fresh_path
 
 # Characters handed to a text function at once; one longer text still comes whole.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 ROW_KEY = "_row_key"
 
