@@ -8,7 +8,6 @@ yields the ids that merging pairs in order of rank would give, in one pass over
 
 from __future__ import annotations
 
-import functools
 import json
 import math
 import os
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm.texts import text_function
+from cirrus.llm.texts import held, text_function
 
 # How byte-level vocabularies cut text before merging: contractions, words, numbers, signs, spaces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -137,9 +136,8 @@ class BytePairEncoder:
         return b"".join(map(self.spelled.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=2)
 def _encoder(definition: str) -> BytePairEncoder:
-    return BytePairEncoder(definition)
+    return held(__name__, definition, lambda: BytePairEncoder(definition))
 
 
 class BytePairCodec:

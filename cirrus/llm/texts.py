@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,20 @@ BLOCK_CHARS = 1_000_000
 
 ROW_KEY = "_row_key"
 
+# What this worker process holds for the module that last used it.
+_held: dict = {}
+
+
+def held(module: str, key: str | None = None, make: Callable[[], object] | None = None) -> object:
+    """A large object that a worker keeps between tasks, until another module's turn."""
+    if _held.get("module") != module:
+        _held.clear()
+        _held["module"] = module
+        pa.default_memory_pool().release_unused()
+    if make and _held.get("key") != key:
+        _held.update(key=key, value=make())
+    return _held.get("value")
+
 
 def blocks(texts: list[str], limit: int = BLOCK_CHARS) -> Iterator[list[str]]:
     """Cuts a list of texts into runs of at most ``limit`` characters, at least one text each."""
@@ -42,6 +57,7 @@ def text_function(returns: str, function: Callable[[list], pd.DataFrame | pd.Ser
     """
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        held(function.__module__)
         for batch in batches:
             for block in blocks(batch.tolist()):
                 yield function(block)
