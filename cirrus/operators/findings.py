@@ -21,7 +21,6 @@ from cirrus.config import (
     UNKNOWN_SEVERITY_RANK,
 )
 from cirrus.operators.ordering import number_within
-from cirrus.sources.tables import broadcast_if_small
 
 REPORT_KEY = ["report_id"]
 
@@ -67,7 +66,7 @@ def summarize(findings: DataFrame, group_cols: Sequence[str] = REPORT_KEY) -> Da
 def explain(findings: DataFrame, guidance: DataFrame) -> DataFrame:
     """Attaches why_dangerous and real_world_fix by exact rule name; unmatched rules keep nulls."""
     lookup = guidance.select("rule", "why_dangerous", "real_world_fix")
-    return findings.join(broadcast_if_small(lookup), on="rule", how="left").select(
+    return findings.join(lookup, on="rule", how="left").select(
         *findings.columns, "why_dangerous", "real_world_fix"
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.sources.tables import broadcast_if_small
 
 # log2 of the theta sketch size: counts below 2**12 distinct values are exact, larger
 # ones have a relative standard error of about 1.6%.
@@ -55,9 +54,8 @@ def approx_distinct_ips(logs: DataFrame, lg_entries: int = THETA_LG_ENTRIES) ->
 def activity_on_flagged(logs: DataFrame, resource_findings: DataFrame) -> DataFrame:
     """Who touched each flagged resource, how often, how often it failed, and when.
 
-    The flagged-id table holds one row per flagged resource with its sorted rule list;
-    it is broadcast when counted small, else joined by shuffle (a hot resource is then
-    split by adaptive skew handling). 'unknown' never matches.
+    Calls are counted per (resource, user) before the join, so a busy resource brings one row
+    per user to it. 'unknown' never matches.
     """
     flagged = (
         resource_findings.filter(F.col("resource_id") != "unknown")
@@ -65,11 +63,10 @@ def activity_on_flagged(logs: DataFrame, resource_findings: DataFrame) -> DataFr
         .agg(F.array_sort(F.collect_set("rule")).alias("rules"))
     )
     acts = logs.filter(F.col("user").isNotNull() & (F.col("resource_id") != "unknown"))
-    joined = acts.join(broadcast_if_small(flagged), on="resource_id", how="inner")
-    return joined.groupBy("resource_id", "user").agg(
+    counted = acts.groupBy("resource_id", "user").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("status") == "fail").alias("failures"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        F.any_value("rules").alias("rules"),
     )
+    return counted.join(flagged, "resource_id")

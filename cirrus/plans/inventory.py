@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,24 +58,21 @@ def port_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_resources(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Applies every inventory snapshot, oldest first, as a merge into a stored resource table.
+    """Merges all inventory snapshots into the stored resource table, in one aggregation.
 
-    The table lives in versioned folders under ``table``; each merge reads the latest
-    version and writes the next, so a failed merge leaves the previous version intact.
-    Snapshot times are few (one per inventory run), so the loop runs on the driver while
-    each merge is a distributed aggregation.
+    The table lives in numbered versions under ``table``. A merge reads the newest one and
+    writes the next, so a failed merge leaves the table as it was; snapshots merged before
+    change nothing.
     """
     table = table or fresh_path(spark, "resource_table")
-    snapshots = inv.normalize_snapshots(*inventories(spark, data_dir))
-    times = [r[0] for r in snapshots.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]
-    version = 0
-    current = None
-    for t in times:
-        merged = inv.upsert_snapshot(current, snapshots.filter(F.col("snapshot_at") == F.lit(t)))
-        version += 1
-        path = f"{table}/version={version:06d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return inv.upsert_snapshot(None, snapshots)
-    return current
+    version, current = 0, None
+    try:
+        stored = spark.read.parquet(table)
+        version = stored.agg(F.max("version")).first()[0] or 0
+        current = stored.filter(F.col("version") == version).drop("version")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    path = f"{table}/version={version + 1}"
+    inv.upsert_snapshot(current, inv.normalize_snapshots(*inventories(spark, data_dir))).write.parquet(path)
+    return spark.read.parquet(path)

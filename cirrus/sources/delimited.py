@@ -17,12 +17,13 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 from cirrus.functions.time import parse_event_time
 from cirrus.schemas import ACCESS_LOG_COLUMNS, RESOURCE_COLUMNS
 
-CSV_OPTIONS = {"header": "true", "lineSep": "\r\n", "quote": '"', "escape": '"'}
+CELL_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {"header": "true", "lineSep": "\r\n", **CELL_OPTIONS}
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Stands in, while reading, for a quoted empty cell so that it stays '' rather than null.
 EMPTY_MARK = "\u0000empty\u0000"
-# Extra positions read beyond the expected columns, so unknown extra columns do not shift anything.
-SPARE_COLUMNS = 8
+# Commas that stand outside quotes.
+CELL_BORDER = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,25 +50,31 @@ def write_table(df: DataFrame, path: str, columns: Sequence[str]) -> None:
 def read_cells(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Reads delimited text as strings bound by each file's header; absent columns are null.
 
-    Every line is read positionally together with its file path; the header line of each
-    file is recognised because all its cells are expected column names, and gives that
-    file's name-to-position map (one small row per file). Only an empty cell is null.
+    Headers are lines that hold at least two expected names (or the only one): a light pass
+    over the text finds each file's header and how many columns the widest one has, so any
+    number of further columns may stand in any order. The data is then read once. A file with
+    rows but no such header fails the read. Only an empty cell is null.
     """
-    width = len(columns) + SPARE_COLUMNS
+    paths = paths if isinstance(paths, str) else list(paths)
+    names = F.array(*[F.lit(c) for c in columns])
+    lines = spark.read.text(paths).select(
+        F.transform(F.split("value", CELL_BORDER), lambda x: F.regexp_replace(x, '^\ufeff?"?|"$', "")).alias("header"),
+        F.col("_metadata.file_path").alias("_hfile"),
+    )
+    headers = lines.filter(F.size(F.array_intersect("header", names)) >= min(2, len(columns))).groupBy("_hfile").agg(F.first("header").alias("header"))
+    width = headers.agg(F.max(F.size("header"))).first()[0] or len(columns)
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
     raw = (
         spark.read.schema(schema)
-        .options(header="false", multiLine="true", quote='"', escape='"', mode="PERMISSIVE", emptyValue=EMPTY_MARK)
-        .csv(paths if isinstance(paths, str) else list(paths))
+        .options(header="false", multiLine="true", mode="PERMISSIVE", emptyValue=EMPTY_MARK, **CELL_OPTIONS)
+        .csv(paths)
         .select(F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("cells"), F.col("_metadata.file_path").alias("file"))
     )
-    names = F.array(*[F.lit(c) for c in columns])
-    present = F.filter("cells", lambda x: x.isNotNull())
-    header_like = F.forall(present, lambda x: F.array_contains(names, x)) & (F.size(present) > 0)
-    headers = raw.filter(header_like).select(F.col("file").alias("_hfile"), F.col("cells").alias("header"))
-    data = raw.filter(~header_like)
     # One header row per file: adaptive execution broadcasts it from its measured size.
-    bound = data.join(headers, data["file"] == headers["_hfile"], "inner")
+    bound = raw.join(headers, raw["file"] == headers["_hfile"], "left")
+    missing = F.raise_error(F.concat(F.lit("no header with the expected columns in "), F.col("file")))
+    bound = bound.withColumn("header", F.coalesce("header", missing.cast("array<string>")))
+    bound = bound.filter(F.size(F.array_intersect("cells", names)) < F.size(F.array_intersect("header", names)))
 
     def cell(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name))
@@ -106,4 +113,4 @@ def read_access_logs(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 def stored_lines(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The stored data rows, read back by header and rendered as one delimited line each."""
     cells = read_cells(spark, paths, columns)
-    return cells.select(F.to_csv(F.struct(*columns), {"quote": '"', "escape": '"'}).alias("row_text"))
+    return cells.select(F.to_csv(F.struct(*columns), CELL_OPTIONS).alias("row_text"))

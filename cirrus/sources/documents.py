@@ -119,9 +119,11 @@ def read_inventory_sections(
     spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True
 ) -> dict[str, DataFrame]:
     """Bucket, instance and role rows (keys 'S3', 'EC2', 'IAM'), each with the
-    document's ``snapshot_at``. A missing, null or empty section gives no rows."""
-    envelope_ddl = "snapshot_at TIMESTAMP, " + ", ".join(f"{name} ARRAY<STRING>" for name in INVENTORY_SECTIONS)
+    document's ``snapshot_at`` (null unless it starts with a date). A missing, null or empty section gives no rows."""
+    envelope_ddl = "snapshot_at STRING, " + ", ".join(f"{name} ARRAY<STRING>" for name in INVENTORY_SECTIONS)
     docs = _envelope(spark, paths, envelope_ddl, multi_line)
+    taken_at = F.when(F.col("snapshot_at").rlike(r"^\d{4}-\d\d-\d\d"), F.col("snapshot_at").try_cast("timestamp"))
+    docs = docs.withColumn("snapshot_at", taken_at)
     out = {}
     for name, (kind, ddl) in INVENTORY_SECTIONS.items():
         rows = docs.select("snapshot_at", F.explode(name).alias("element"))

@@ -41,15 +41,21 @@ def write_reports(
 ) -> None:
     """Writes one report per group of ``findings`` (severity, rule, resource_id, reason).
 
-    With no group columns all findings form one report, stored as ``report_id=0``.
+    With no group columns all findings form one report, stored as ``report_id=0``; it is
+    written with zero counts when there are none.
     """
     group_cols = list(group_cols)
+    only = None
     if not group_cols:
+        only = findings.sparkSession.range(1).select(F.col("id").alias("report_id"))
         findings = findings.withColumn("report_id", F.lit(0).cast("bigint"))
         group_cols = ["report_id"]
     base = findings.select(*group_cols, *FINDING_COLUMNS)
     ranked = rank_findings(base, group_cols)
-    summary = summarize(base, group_cols).select(*group_cols, F.struct("total", *SEVERITY_ORDER).alias("summary"))
+    summary = summarize(base, group_cols)
+    if only is not None:
+        summary = only.join(summary, group_cols, "left").fillna(0)
+    summary = summary.select(*group_cols, F.struct("total", *SEVERITY_ORDER).alias("summary"))
     stamp = F.lit(generated_at).alias("generated_at")
     if not single_document:
         summary.select(*group_cols, stamp, "summary").write.mode("overwrite").partitionBy(*group_cols).json(

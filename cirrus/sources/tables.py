@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TRAIL_EVENTS = "trail_events"
 BUCKET_INVENTORY = "bucket_inventory"
@@ -21,9 +20,6 @@ ROLE_INVENTORY = "role_inventory"
 REPORT_FINDINGS = "report_findings"
 RULE_GUIDANCE = "rule_guidance"
 
-# Largest lookup table, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -42,17 +38,6 @@ def inventories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only after counting it below ``max_rows``.
-
-    Above the bound the join stays a shuffle join (and adaptive execution may still pick
-    a broadcast from runtime sizes), so a lookup that grows with the data never floods
-    executor memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's ``spark.checkpoint.dir``.
 

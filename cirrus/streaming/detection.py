@@ -24,6 +24,7 @@ records.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +37,7 @@ from cirrus.operators.activity import normalize_activity
 
 DAY_SECONDS = 86400
 
+SIGNALS_DDL = "user STRING, sec BIGINT, ip STRING, failed BOOLEAN, sign_in BOOLEAN, span BIGINT, batch INT"
 BURSTS_DDL = "user STRING, total_failures BIGINT, burst BOOLEAN"
 SIGN_INS_DDL = "user STRING, sec BIGINT, ips ARRAY<STRING>"
 ADMIN_DAYS_DDL = "activity_date DATE, event_count BIGINT"
@@ -98,7 +100,7 @@ class ActivityDetector:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("span", "batch").parquet(
             self._path("signals")
         )
-        return self.spark.read.parquet(self._path("signals")).filter(F.col("batch") == int(batch_id))
+        return self.spark.read.schema(SIGNALS_DDL).parquet(self._path("signals")).filter(F.col("batch") == int(batch_id))
 
     def _history(self, touched: DataFrame, kind: str, neighbours: list[int]) -> DataFrame:
         """Stored signals of ``kind`` for the touched (user, span) pairs and their neighbours.
@@ -109,7 +111,7 @@ class ActivityDetector:
         """
         wanted = touched.select("user", F.explode(F.array(*[F.col("span") + d for d in neighbours])).alias("span"))
         wanted = wanted.distinct()
-        stored = self.spark.read.parquet(self._path("signals")).filter(F.col("span").isin(self._spans) & F.col(kind))
+        stored = self.spark.read.schema(SIGNALS_DDL).parquet(self._path("signals")).filter(F.col("span").isin(self._spans) & F.col(kind))
         return stored.join(wanted, ["user", "span"], "left_semi")
 
     def _update_bursts(self, signals: DataFrame, batch_id: int) -> DataFrame:
@@ -179,7 +181,9 @@ class ActivityDetector:
         ddl = {"findings": FINDINGS_DDL, "bursts": BURSTS_DDL, "sign_ins": SIGN_INS_DDL, "admin_days": ADMIN_DAYS_DDL}[name]
         try:
             versions = self.spark.read.parquet(self._path(name))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], StructType.fromDDL(ddl))
         newest = versions.agg(F.max("version")).scalar()
         return versions.filter(F.col("version") == newest).drop("version")
