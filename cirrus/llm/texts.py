@@ -6,6 +6,8 @@ never read by name, so they may carry any name. A null text counts as an empty o
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import itertools
 from collections.abc import Callable, Iterator
 
@@ -26,12 +28,19 @@ ROW_KEY = "_row_key"
 _held: dict = {}
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system: Spark reuses worker processes, and allocators keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
 def held(module: str, key: str | None = None, make: Callable[[], object] | None = None) -> object:
     """A large object that a worker keeps between tasks, until another module's turn."""
     if _held.get("module") != module:
         _held.clear()
         _held["module"] = module
-        pa.default_memory_pool().release_unused()
     if make and _held.get("key") != key:
         _held.update(key=key, value=make())
     return _held.get("value")
@@ -58,9 +67,11 @@ def text_function(returns: str, function: Callable[[list], pd.DataFrame | pd.Ser
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         held(function.__module__)
+        give_back_memory()
         for batch in batches:
             for block in blocks(batch.tolist()):
                 yield function(block)
+        give_back_memory()
 
     if returns.startswith("struct<"):
         run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
