@@ -1,9 +1,10 @@
-"""Command line: ``python -m cirrus audit|normalize ...``.
+"""Command line: ``python -m cirrus audit|normalize|detect ...``.
 
 ``audit`` reads raw activity records and inventory snapshots, applies the eight rules and
 saves a report; ``normalize`` stores the ``access_logs`` and ``resources`` tables.
 Inputs are either a folder of landed parquet tables (``--tables``) or raw JSON documents
-(``--activity-json`` and ``--inventory-json``).
+(``--activity-json`` and ``--inventory-json``). ``detect`` audits tables stored as delimited
+text earlier (``--logs`` and ``--resources``).
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def _inputs(spark, args):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m cirrus", description=__doc__)
-    parser.add_argument("command", choices=["audit", "normalize"])
+    parser.add_argument("command", choices=["audit", "normalize", "detect"])
     parser.add_argument("--tables", help="folder of landed parquet tables")
     parser.add_argument("--activity-json", help="raw activity documents")
     parser.add_argument(
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     )
     parser.add_argument("--inventory-json", help="raw inventory documents")
     parser.add_argument("--inventory-multiline", action=argparse.BooleanOptionalAction, default=True)
+    parser.add_argument("--logs", help="stored access-log table, for detect")
+    parser.add_argument("--resources", help="stored resource table, for detect")
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--report-time", help="ISO 8601 report time (default: now, UTC)")
     parser.add_argument("--single-document", action="store_true", help="save the report as one JSON document")
@@ -49,12 +52,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--admin-daily-actions", type=int, default=defaults.admin_daily_actions)
     parser.add_argument("--admin-user", default=defaults.admin_user)
     args = parser.parse_args(argv)
-    if not args.tables and not (args.activity_json and args.inventory_json):
+    if args.command == "detect":
+        if not (args.logs and args.resources):
+            parser.error("detect needs --logs and --resources")
+    elif not args.tables and not (args.activity_json and args.inventory_json):
         parser.error("give --tables, or both --activity-json and --inventory-json")
 
     spark = audit_session()
-    records, buckets, instances, roles = _inputs(spark, args)
     if args.command == "normalize":
+        records, buckets, instances, roles = _inputs(spark, args)
         counts = jobs.write_normalized_tables(
             spark, records, buckets, instances, roles, f"{args.output}/access_logs", f"{args.output}/resources"
         )
@@ -69,9 +75,10 @@ def main(argv: list[str] | None = None) -> None:
         admin_user=args.admin_user,
     )
     when = datetime.fromisoformat(args.report_time) if args.report_time else None
-    saved = jobs.run_audit(
-        spark, records, buckets, instances, roles, args.output, thresholds, when, single_document=args.single_document
-    )
+    if args.command == "detect":
+        saved = jobs.audit_stored_tables(spark, args.logs, args.resources, args.output, thresholds, when, args.single_document)
+    else:
+        saved = jobs.run_audit(spark, *_inputs(spark, args), args.output, thresholds, when, args.single_document)
     print(f"{saved.count()} findings saved under {args.output}/report")
 
 

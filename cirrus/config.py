@@ -73,6 +73,20 @@ class PolicySets:
 
 DEFAULT_POLICY_SETS = PolicySets()
 
+# Successful calls that can change what the configuration rules look at.
+CHANGE_ACTIONS = (
+    "AttachRolePolicy",
+    "DetachRolePolicy",
+    "PutRolePolicy",
+    "CreateRole",
+    "PutBucketAcl",
+    "PutBucketPolicy",
+    "DeleteBucketPolicy",
+    "CreateBucket",
+    "ModifyInstanceAttribute",
+    "RunInstances",
+)
+
 # Ports whose exposure to any address is reported by the port exposure check.
 WATCHED_PORTS = (22, 3389)
 ANYWHERE_CIDR = "0.0.0.0/0"

@@ -184,19 +184,24 @@ def severity_trend(findings: DataFrame) -> DataFrame:
     )
 
 
+def severity_weight() -> Column:
+    """What a finding adds to a risk score; unknown severities add nothing."""
+    weight = F.lit(0)
+    for severity, points in SEVERITY_WEIGHTS.items():
+        weight = F.when(F.col("severity") == severity, F.lit(points)).otherwise(weight)
+    return weight
+
+
 def resource_risk(findings: DataFrame) -> DataFrame:
     """Per resource in current findings: the rules that flag it, how many findings, the
     worst severity and a severity-weighted score, highest risk first when sorted by score.
 
     One aggregation with partial combine; the rule list is bounded by the rule names.
     """
-    weight = F.lit(0)
-    for sev, w in SEVERITY_WEIGHTS.items():
-        weight = F.when(F.col("severity") == sev, F.lit(w)).otherwise(weight)
     worst = F.min(F.struct(severity_rank().alias("r"), F.col("severity").alias("s")))
     return findings.groupBy("resource_id", "resource_type").agg(
         F.count(F.lit(1)).alias("findings"),
         F.array_sort(F.collect_set("rule")).alias("rules"),
         worst["s"].alias("worst_severity"),
-        F.sum(weight).cast("bigint").alias("risk_score"),
+        F.sum(severity_weight()).cast("bigint").alias("risk_score"),
     )

@@ -17,6 +17,10 @@ from cirrus.config import ANYWHERE_CIDR, DEFAULT_POLICY_SETS, WATCHED_PORTS, Pol
 from cirrus.functions.nested import first_element_field, non_empty
 from cirrus.schemas import RESOURCE_COLUMNS
 
+# An address range as text: four numbers up to 255 and a prefix length up to 32.
+BYTE = r"(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+CIDR = rf"\A{BYTE}\.{BYTE}\.{BYTE}\.{BYTE}/(3[0-2]|[12]?\d)\z"
+
 
 def _resource_row(
     resource_id: Column,
@@ -176,17 +180,16 @@ def resource_counts_by_type(resources: DataFrame) -> DataFrame:
     )
 
 
-def port_exposure(instances: DataFrame, ports: Sequence[int] = WATCHED_PORTS) -> DataFrame:
-    """Public instances of the latest snapshot that admit any address on a watched port.
+def _admitting_permissions(instances: DataFrame, ports: Sequence[int]) -> DataFrame:
+    """Permissions of the latest snapshot's public instances, once per watched port they admit.
 
-    Unlike the open-SSH rule this reads port ranges, the all-protocol marker and CIDR
-    ranges. One row per (InstanceId, port) with the sorted ids of the exposing groups.
+    A permission admits the ports of its range, or all ports when it has the all-protocol
+    marker and no range. ``cidrs`` are its address ranges as text.
     """
     watched = F.array(*[F.lit(int(p)) for p in ports])
     current = latest_snapshot(instances).filter(non_empty(F.col("PublicIpAddress")))
     groups = current.select("InstanceId", F.explode("SecurityGroups").alias("g"))
     perms = groups.select("InstanceId", F.col("g.GroupId").alias("GroupId"), F.explode("g.IpPermissions").alias("p"))
-    open_to_all = F.exists(F.coalesce(F.col("p.IpRanges"), F.array()), lambda r: r.CidrIp == ANYWHERE_CIDR)
 
     def covers(port: Column) -> Column:
         p = F.col("p")
@@ -194,12 +197,36 @@ def port_exposure(instances: DataFrame, ports: Sequence[int] = WATCHED_PORTS) ->
         all_protocols = p.FromPort.isNull() & (p.IpProtocol == "-1")
         return F.coalesce(ranged | all_protocols, F.lit(False))
 
-    exposed = perms.filter(F.coalesce(open_to_all, F.lit(False))).select(
-        "InstanceId", "GroupId", F.explode(F.filter(watched, covers)).alias("port")
+    return perms.select(
+        "InstanceId", "GroupId", F.col("p.IpRanges.CidrIp").alias("cidrs"), F.explode(F.filter(watched, covers)).alias("port")
     )
+
+
+def port_exposure(instances: DataFrame, ports: Sequence[int] = WATCHED_PORTS) -> DataFrame:
+    """Public instances of the latest snapshot that admit any address on a watched port.
+
+    Unlike the open-SSH rule this reads port ranges, the all-protocol marker and CIDR
+    ranges. One row per (InstanceId, port) with the sorted ids of the exposing groups.
+    """
+    exposed = _admitting_permissions(instances, ports).filter(F.array_contains("cidrs", ANYWHERE_CIDR))
     return exposed.groupBy("InstanceId", "port").agg(F.array_sort(F.collect_set("GroupId")).alias("groups"))
 
 
+def exposure_by_cidr(instances: DataFrame, ports: Sequence[int] = WATCHED_PORTS) -> DataFrame:
+    """Per public instance and watched port, every address range let in, and the widest one.
+
+    Ranges that are not written as ``a.b.c.d/n`` are skipped. Of equally wide ranges the one
+    with the lowest address is given.
+    """
+    ranges = _admitting_permissions(instances, ports).select("InstanceId", "port", F.explode("cidrs").alias("cidr"))
+    ranges = ranges.filter(F.col("cidr").rlike(CIDR)).distinct()
+    parts = F.transform(F.split("cidr", "[./]"), lambda x: x.cast("int"))
+    width = F.struct(F.get(parts, F.lit(4)).alias("prefix"), F.slice(parts, 1, 4).alias("address"), F.col("cidr"))
+    return ranges.groupBy("InstanceId", "port").agg(
+        F.array_sort(F.collect_set("cidr")).alias("ranges"), F.min(width).alias("_widest")
+    ).select("InstanceId", "port", "ranges", F.col("_widest.cidr").alias("widest"), F.col("_widest.prefix").alias("widest_prefix"))
+
+
 def upsert_snapshot(current: DataFrame | None, snapshot_rows: DataFrame) -> DataFrame:
     """Merges normalized snapshot rows into a resource table keyed by (resource_type, resource_id).
 

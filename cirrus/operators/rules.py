@@ -173,22 +173,26 @@ def _timed(logs: DataFrame) -> Column:
 # ---------------------------------------------------------------- rule 5: brute force
 
 
-def burst_hits(seconds: DataFrame, failures: int, window_seconds: int, bucket_seconds: int) -> DataFrame:
-    """Per failure (user, sec, ...): ``hit`` when at least ``failures`` failures of the
-    user fall in [sec, sec + W]; untimed failures never hit. Copies made by bucketing
-    carry ``counted`` false, so counting ``counted`` rows gives each user's failures.
+def failures_per_second(fails: DataFrame) -> DataFrame:
+    """Counts failures (``user``, ``sec``) before anything is sorted: however many calls an
+    attack makes, a user keeps one row per second, and one for all untimed failures."""
+    return fails.groupBy("user", "sec").agg(F.count(F.lit(1)).alias("fails"))
 
-    Some window holds N failures exactly when some failure's (N-1)th successor in time
-    order is at most W later, so a ``lead`` over the sorted timeline replaces a frame.
+
+def burst_hits(fails: DataFrame, failures: int, window_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Per user and second with failures: ``hit`` when at least ``failures`` of the user's
+    failures fall in [sec, sec + W]; untimed failures never hit. ``counted`` is the number of
+    failures, zero for the copies made by bucketing, so its sum gives each user's failures.
+
+    A window frame holds at most one row per second of W.
     """
-    n = max(int(failures), 1)
-    timed = bucketed_timeline(seconds, bucket_seconds, window_seconds)
-    order = Window.partitionBy("user", "bucket").orderBy("sec")
-    nth = F.lead("sec", n - 1).over(order)
+    timed = bucketed_timeline(failures_per_second(fails), bucket_seconds, window_seconds)
+    ahead = Window.partitionBy("user", "bucket").orderBy("sec").rangeBetween(0, int(window_seconds))
+    within = F.sum("fails").over(ahead)
     return timed.select(
         "user",
-        F.col("anchor").alias("counted"),
-        F.coalesce(F.col("anchor") & (nth - F.col("sec") <= F.lit(int(window_seconds))), F.lit(False)).alias("hit"),
+        F.when(F.col("anchor"), F.col("fails")).otherwise(F.lit(0)).alias("counted"),
+        (F.col("anchor") & F.col("sec").isNotNull() & (within >= F.lit(int(failures)))).alias("hit"),
     )
 
 
@@ -198,10 +202,10 @@ def failure_bursts(logs: DataFrame, failures: int, window_seconds: int, bucket_s
 
     One scan: untimed failures travel through the same shuffle and only count."""
     fails = logs.filter((F.col("status") == "fail") & F.col("user").isNotNull()).select(
-        "user", _timed(logs), "ip_address", "action", "resource_id"
+        "user", _timed(logs)
     )
     hits = burst_hits(fails, failures, window_seconds, bucket_seconds)
-    return hits.groupBy("user").agg(F.count_if("counted").alias("total_failures"), F.max("hit").alias("burst"))
+    return hits.groupBy("user").agg(F.sum("counted").alias("total_failures"), F.max("hit").alias("burst"))
 
 
 def brute_force(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -237,17 +241,17 @@ def brute_force_findings(per_user: DataFrame, thresholds: Thresholds = DEFAULT_T
 
 
 def sign_in_points(logs: DataFrame) -> DataFrame:
-    """(user, second, address) of every timed sign-in with a known address.
+    """The distinct (user, second, address) of timed sign-ins with a known address.
 
-    Repeats of the same (user, second, address) are kept: in the address count below a
-    repeat's interval is empty, so removing them would only cost a shuffle.
+    Repeats are combined before the shuffle, so a flood of sign-ins from one address brings
+    at most one row per second to the windows below.
     """
     return logs.filter(
         (F.col("action") == "ConsoleLogin")
         & F.col("user").isNotNull()
         & F.col("timestamp").isNotNull()
         & F.col("ip_address").isNotNull()
-    ).select("user", _timed(logs), F.col("ip_address").alias("ip"))
+    ).select("user", _timed(logs), F.col("ip_address").alias("ip")).distinct()
 
 
 def address_counts_by_window(points: DataFrame, windows: Sequence[int], bucket_seconds: int) -> DataFrame:
@@ -445,7 +449,10 @@ def threshold_sweep(
     """
     widest = max(failure_windows)
     fails = logs.filter((F.col("status") == "fail") & F.col("user").isNotNull() & F.col("timestamp").isNotNull())
-    fails = bucketed_timeline(fails.select("user", _timed(logs)), max(bucket_seconds, widest), widest)
+    # No setting asks for more failures than this, so a second needs no more rows.
+    most = F.least("fails", F.lit(max(1, *[int(n) for n in failure_counts]))).cast("int")
+    fails = failures_per_second(fails.select("user", _timed(logs))).select("user", "sec", F.explode(F.array_repeat("fails", most)).alias("fails"))
+    fails = bucketed_timeline(fails, max(bucket_seconds, widest), widest)
     order = Window.partitionBy("user", "bucket").orderBy("sec")
     spans = [
         F.when(F.col("anchor"), F.lead("sec", max(int(n), 1) - 1).over(order) - F.col("sec")).alias(f"_s{n}")

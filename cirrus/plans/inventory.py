@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cirrus.operators import history
 from cirrus.operators import inventory as inv
 from cirrus.sources.tables import BUCKET_INVENTORY, INSTANCE_INVENTORY, ROLE_INVENTORY, fresh_path, inventories, load
 
@@ -57,6 +58,15 @@ def port_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.port_exposure(load(spark, data_dir, INSTANCE_INVENTORY))
 
 
+def exposure_by_cidr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.exposure_by_cidr(load(spark, data_dir, INSTANCE_INVENTORY))
+
+
+def finding_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each configuration finding opened, and how it ended."""
+    return history.finding_history(inv.normalize_snapshots(*inventories(spark, data_dir)))
+
+
 def upsert_resources(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merges all inventory snapshots into the stored resource table, in one aggregation.
 

@@ -13,6 +13,7 @@ from cirrus.operators import findings as fnd
 from cirrus.operators import inventory as inv
 from cirrus.operators import rules
 from cirrus.schemas import ACCESS_LOG_COLUMNS, FINDING_COLUMNS, RESOURCE_COLUMNS
+from cirrus.sources import delimited
 from cirrus.sources import reports as report_io
 from cirrus.sources.tables import RULE_GUIDANCE, TRAIL_EVENTS, fresh_path, inventories, load
 
@@ -86,7 +87,13 @@ def run_audit(
     rules.rule_inputs(act.normalize_activity(records), thresholds).write.mode("overwrite").parquet(activity_path)
     logs = spark.read.parquet(activity_path)
     resources = inv.normalize_resources(buckets, instances, roles)
-    found = rules.all_findings(resources, logs, thresholds)
+    return save_report(spark, rules.all_findings(resources, logs, thresholds), output, generated_at, single_document)
+
+
+def save_report(
+    spark: SparkSession, found: DataFrame, output: str, generated_at: datetime | None = None, single_document: bool = False
+) -> DataFrame:
+    """Stores findings as one report under ``output`` and returns them with their positions."""
     staged = f"{output}/_findings"
     found.write.mode("overwrite").parquet(staged)
     report_io.write_reports(
@@ -102,6 +109,26 @@ def run_audit(
     return report_io.read_written_findings(spark, f"{output}/report").select("position", *FINDING_COLUMNS)
 
 
+def audit_stored_tables(
+    spark: SparkSession,
+    logs_path: str,
+    resources_path: str,
+    output: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    generated_at: datetime | None = None,
+    single_document: bool = False,
+) -> DataFrame:
+    """Audits an access-log and a resource table that were stored as delimited text.
+
+    The raw inputs are not needed. The text is read once: typed rows are stored under
+    ``output`` for the rules. Returns the saved findings with their positions.
+    """
+    typed = f"{output}/_rule_inputs"
+    rules.rule_inputs(delimited.read_access_logs(spark, logs_path), thresholds).write.mode("overwrite").parquet(typed)
+    found = rules.all_findings(delimited.read_resources(spark, resources_path), spark.read.parquet(typed), thresholds)
+    return save_report(spark, found, output, generated_at, single_document)
+
+
 def audit(
     spark: SparkSession,
     data_dir: str,

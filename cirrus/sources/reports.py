@@ -3,8 +3,8 @@
 By default a report set is written distributed, as two line-delimited JSON datasets
 partitioned by ``report_id``: ``summary`` (one line per report) and ``findings`` (one
 line per finding with its position). As an option each report is written as a single
-JSON document ``{generated_at, summary, findings}``; that form gathers a report's
-findings into one row, so it refuses reports above a stated size.
+JSON document ``{generated_at, summary, findings}``: its lines are sorted and streamed into
+one file, so a report of any size never has to fit in memory.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from cirrus.config import SEVERITY_ORDER
 from cirrus.operators.findings import rank_findings, summarize
 from cirrus.schemas import FINDING_COLUMNS, REPORT_DDL
 
-# Largest number of findings one single-document report may hold.
-SINGLE_DOCUMENT_LIMIT = 1_000_000
-
 
 def utc_stamp(moment: datetime | None = None) -> str:
     """ISO 8601 UTC text for a report time; now unless a time is injected."""
@@ -37,7 +34,6 @@ def write_reports(
     generated_at: str,
     group_cols: Sequence[str] = ("report_id",),
     single_document: bool = False,
-    max_findings: int = SINGLE_DOCUMENT_LIMIT,
 ) -> None:
     """Writes one report per group of ``findings`` (severity, rule, resource_id, reason).
 
@@ -65,18 +61,13 @@ def write_reports(
             *group_cols
         ).json(f"{path}/findings")
         return
-    largest = summary.agg(F.max("summary.total")).first()[0] or 0
-    if largest > max_findings:
-        raise ValueError(f"a report holds {largest} findings, above the single-document limit of {max_findings}")
-    items = F.struct("position", *FINDING_COLUMNS)
-    gathered = ranked.groupBy(*group_cols).agg(F.array_sort(F.collect_list(items)).alias("_items"))
-    docs = summary.join(gathered, on=group_cols, how="left").select(
-        *group_cols,
-        stamp,
-        "summary",
-        F.coalesce(F.transform("_items", lambda i: i.dropFields("position")), F.array()).alias("findings"),
-    )
-    docs.write.mode("overwrite").partitionBy(*group_cols).json(path)
+    head = F.regexp_replace(F.to_json(F.struct(stamp, "summary")), r"\}$", ', "findings": [')
+    comma = F.when(F.col("position") > 1, ",").otherwise("")
+    lines = ranked.select(*group_cols, "position", F.concat(comma, F.to_json(F.struct(*FINDING_COLUMNS))).alias("line"))
+    edges = F.array(F.struct(F.lit(0).alias("position"), head.alias("line")), F.struct((F.col("summary.total") + 1).alias("position"), F.lit("]}").alias("line")))
+    lines = lines.unionByName(summary.select(*group_cols, F.inline(edges)))
+    in_order = lines.repartition(*group_cols).sortWithinPartitions(*group_cols, "position")
+    in_order.select(*group_cols, "line").write.mode("overwrite").partitionBy(*group_cols).text(path)
 
 
 def read_written_findings(spark: SparkSession, path: str) -> DataFrame:
@@ -92,17 +83,30 @@ def read_written_summaries(spark: SparkSession, path: str) -> DataFrame:
     ).json(f"{path}/summary")
 
 
+def read_report_summaries(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """One row per saved report document: its time ('unknown' if missing), the stored counts and
+    how many ``findings`` it lists."""
+    return _report_documents(spark, paths).select(
+        "report_id", "generated_at", "summary.*", F.coalesce(F.size("findings"), F.lit(0)).cast("bigint").alias("findings")
+    )
+
+
 def read_report_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Findings rows of single-document reports, one line or file per report, stored under
-    ``report_id=<id>`` folders. A missing or null time reads as 'unknown'; a report with no
-    findings gives no rows. Corrupt documents fail the read."""
+    """The findings that saved report documents list; a report without any gives no rows."""
+    return _report_documents(spark, paths).select("report_id", "generated_at", F.inline("findings"))
+
+
+def _report_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Report documents, one per file, written on one line or indented over many.
+
+    They lie in ``report_id=<id>`` folders or are named ``<id>.json``. A missing or null time
+    reads as 'unknown'. A corrupt document fails the read.
+    """
     docs = (
-        spark.read.schema(REPORT_DDL + ", report_id BIGINT")
-        .option("mode", "FAILFAST")
+        spark.read.schema(REPORT_DDL)
+        .options(mode="FAILFAST", multiLine="true", pathGlobFilter="[!._]*")
         .json(paths if isinstance(paths, str) else list(paths))
     )
-    return docs.select(
-        "report_id",
-        F.coalesce(F.col("generated_at"), F.lit("unknown")).alias("generated_at"),
-        F.inline("findings"),
-    )
+    file = F.col("_metadata.file_path")
+    number = F.coalesce(F.regexp_extract(file, r"report_id=(\d+)/[^/]*$", 1).try_cast("bigint"), F.regexp_extract(file, r"/(\d+)\.json$", 1).try_cast("bigint"))
+    return docs.select(number.alias("report_id"), F.coalesce("generated_at", F.lit("unknown")).alias("generated_at"), "summary", "findings")

@@ -2,6 +2,7 @@ import json
 import os
 
 from cirrus.__main__ import main
+from cirrus.plans import detection, storage
 from cirrus.sources import reports as report_io
 
 
@@ -45,6 +46,15 @@ def test_audit_from_raw_documents(spark, scratch):
     assert (summary.summary.total, summary.summary.HIGH, summary.summary.MEDIUM) == (4, 2, 2)
 
 
+def test_detect_reads_stored_tables(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    logs, resources = storage.store_normalized_text(spark, tables, scratch)
+    main(["detect", "--logs", logs, "--resources", resources, "--output", f"{scratch}/out", "--single-document"])
+    saved = report_io.read_report_documents(spark, f"{scratch}/out/report").drop("report_id", "generated_at")
+    expected = detection.all_findings(spark, tables).select(saved.columns)
+    assert saved.count() > 0 and sorted(map(repr, saved.collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_findings_report_saves_no_guidance(spark, data_root, scratch):
     import datetime as dt
 

@@ -114,8 +114,15 @@ def test_reports_distributed_and_single_document(spark, scratch):
     docs = report_io.read_report_documents(spark, f"{scratch}/docs")
     assert rows(docs, "report_id", "rule")[0] == (1, "Monitoring Disabled")
     assert docs.count() == 3
-    with pytest.raises(ValueError):
-        report_io.write_reports(findings, f"{scratch}/capped", stamp, single_document=True, max_findings=1)
+    stored = {r.report_id: r for r in report_io.read_report_summaries(spark, f"{scratch}/docs").collect()}
+    assert stored[1].generated_at == stamp and (stored[1].total, stored[1].LOW, stored[1].findings) == (2, 1, 2)
+
+    write_text(f"{scratch}/indented/12.json", '{\n  "summary": {"total": 3},\n  "findings": [\n    {"rule": "r"}\n  ]\n}\n')
+    read = report_io.read_report_summaries(spark, f"{scratch}/indented").first()
+    assert (read.report_id, read.generated_at, read.total, read.HIGH, read.findings) == (12, "unknown", 3, None, 1)
+    write_text(f"{scratch}/corrupt/12.json", '{"findings": [')
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        report_io.read_report_summaries(spark, f"{scratch}/corrupt").collect()
 
     write_text(f"{scratch}/empty/report_id=7/x.json", '{"summary": {"total": 0, "HIGH": 0, "MEDIUM": 0, "LOW": 0}, "findings": []}\n')
     write_text(f"{scratch}/empty/report_id=8/x.json", '{"findings": [{"severity": "LOW", "rule": "r", "resource_id": "x", "reason": "y"}]}\n')

@@ -43,7 +43,7 @@ def test_padded_text_survives(spark, scratch):
 def test_report_without_findings_is_written(spark, scratch, single):
     none = spark.createDataFrame([], ", ".join(f"{c} string" for c in FINDING_COLUMNS))
     reports.write_reports(none, f"{scratch}/r", "2024-04-01T00:00:00+00:00", group_cols=[], single_document=single)
-    found = spark.read.json(f"{scratch}/r" if single else f"{scratch}/r/summary").first()
+    found = spark.read.option("multiLine", single).json(f"{scratch}/r" if single else f"{scratch}/r/summary").first()
     assert found["generated_at"] == "2024-04-01T00:00:00+00:00" and found["summary"]["total"] == 0
     read = reports.read_report_documents(spark, f"{scratch}/r") if single else reports.read_written_findings(spark, f"{scratch}/r")
     assert read.count() == 0
