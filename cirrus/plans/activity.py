@@ -25,8 +25,8 @@ def nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_actor_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys of the records that name both a user and an address."""
-    return act.actor_filter(trail_events(spark, data_dir)).select("eventID", "log_file", "record_index")
+    """The records that name both a user and an address, with all their columns."""
+    return act.actor_filter(trail_events(spark, data_dir))
 
 
 def activity_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
