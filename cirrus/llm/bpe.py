@@ -8,9 +8,11 @@ yields the ids that merging pairs in order of rank would give, in one pass over
 
 from __future__ import annotations
 
+import functools
 import json
 import math
 import os
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -24,8 +26,9 @@ from cirrus.llm.texts import held, text_function
 # How byte-level vocabularies cut text before merging: contractions, words, numbers, signs, spaces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Remembered pieces and token pairs, per worker.
+# Pieces and token pairs that a worker remembers at least, and the longest piece worth it.
 CACHE_ENTRIES = 100_000
+CACHED_LENGTH = 100
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -35,15 +38,51 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Remembered(dict):
+    """Results of a function by argument. When full, results not used since the last time go."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function, self.older = function, {}
+
+    def __missing__(self, argument):
+        result = self.older.get(argument)
+        if result is None:
+            result = self.function(argument)
+        if len(argument) < CACHED_LENGTH:
+            if len(self) >= CACHE_ENTRIES:
+                self.older = dict(self)
+                self.clear()
+            self[argument] = result
+        return result
+
+
+def token_bytes(data: dict) -> dict[int, bytes]:
+    """The bytes that each token id of a tokenizer file stands for, special tokens included."""
+    alphabet = byte_alphabet()
+    spelled = {i: bytes(alphabet[c] for c in token) for token, i in data["model"]["vocab"].items() if all(c in alphabet for c in token)}
+    return spelled | {t["id"]: t["content"].encode() for t in data["added_tokens"]}
+
+
+class BytePairDecoder:
+    """Decodes ids with the vocabulary and special tokens of a tokenizer file."""
+
+    def __init__(self, definition: str):
+        self.spelled = token_bytes(json.loads(definition))
+
+    def decode(self, ids: bytes) -> str:
+        """The text of the ids; bytes that are not UTF-8 become U+FFFD."""
+        return b"".join(map(self.spelled.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
+
+
 class BytePairEncoder:
-    """Encodes and decodes with the vocabulary, merges and special tokens of a tokenizer file."""
+    """Encodes texts with the vocabulary, merges and special tokens of a tokenizer file."""
 
     def __init__(self, definition: str):
         data = json.loads(definition)
-        alphabet, model = byte_alphabet(), data["model"]
-        self.spelled = {i: bytes(alphabet[c] for c in token) for token, i in model["vocab"].items() if all(c in alphabet for c in token)}
+        model = data["model"]
+        self.spelled = token_bytes(data)
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.spelled |= {i: text.encode() for text, i in self.special.items()}
         self.rank: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
@@ -57,8 +96,8 @@ class BytePairEncoder:
                 self.tokens.add_word(self.spelled[token].decode("latin-1"), (len(self.spelled[token]), token))
         self.tokens.make_automaton()
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.compatible = Remembered(lambda pair: self._apart(*pair))
+        self.pieces = Remembered(self._encode_piece)
 
     def _apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge joins the two tokens' bytes across their border before rank ``until``.
@@ -91,7 +130,7 @@ class BytePairEncoder:
         last: list[tuple[int, int] | None] = [None] * (len(data) + 1)
         for end, (length, token) in self.tokens.iter(data):
             start = end + 1 - length
-            if last[end + 1] is None and (start == 0 or self._compatible(last[start][1], token)):
+            if last[end + 1] is None and (start == 0 or self.compatible[last[start][1], token]):
                 last[end + 1] = (length, token)
         ids, at = [], len(data)
         while at:
@@ -100,14 +139,6 @@ class BytePairEncoder:
             at -= length
         return np.array(ids[::-1], dtype="<u4").tobytes()
 
-    def _compatible(self, left: int, right: int) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= CACHE_ENTRIES:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._apart(left, right)
-        return known
-
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
         if not self.special or not self.cut.search(text):
@@ -119,27 +150,18 @@ class BytePairEncoder:
         return b"".join([*out, self._encode_plain(text[at:])])
 
     def _encode_plain(self, text: str) -> bytes:
-        known, out = self.pieces, []
-        for piece in PIECES.findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) >= CACHE_ENTRIES:
-                    known.clear()
-                ids = self._encode_piece(piece)
-                if len(piece) < 100:
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def decode(self, ids: bytes) -> str:
-        """The text of the ids; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.spelled.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
 
 def _encoder(definition: str) -> BytePairEncoder:
     return held(__name__, definition, lambda: BytePairEncoder(definition))
 
 
+@functools.lru_cache(maxsize=1)
+def _decoder(definition: str) -> BytePairDecoder:
+    return BytePairDecoder(definition)
+
+
 class BytePairCodec:
     """Column functions that encode texts to token ids and back.
 
@@ -164,7 +186,7 @@ class BytePairCodec:
 
         @F.pandas_udf("string")
         def decoded(values: pd.Series) -> pd.Series:
-            return pd.Series([_encoder(definition.value).decode(v) for v in values], dtype=object)
+            return pd.Series([_decoder(definition.value).decode(v) for v in values], dtype=object)
 
         return decoded(column)
 

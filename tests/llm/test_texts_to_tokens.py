@@ -17,14 +17,15 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def both():
     with open(PATH, encoding="utf-8") as file:
-        return bpe.BytePairEncoder(file.read()), Tokenizer.from_file(PATH)
+        definition = file.read()
+    return bpe.BytePairEncoder(definition), bpe.BytePairDecoder(definition), Tokenizer.from_file(PATH)
 
 
 def same(both, text):
-    own, library = both
+    own, back, library = both
     ids = library.encode(text, add_special_tokens=False).ids
     encoded = own.encode(text)
-    return np.frombuffer(encoded, "<u4").tolist() == ids and own.decode(encoded) == library.decode(ids, skip_special_tokens=False)
+    return np.frombuffer(encoded, "<u4").tolist() == ids and back.decode(encoded) == library.decode(ids, skip_special_tokens=False)
 
 
 @settings(max_examples=400, deadline=None)
