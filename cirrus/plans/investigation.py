@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.operators import history, investigation, rules
+from cirrus.operators.activity import deduplicate_events, normalize_activity
 from cirrus.operators.inventory import latest_snapshot, normalize_snapshots
-from cirrus.plans.activity import access_logs
+from cirrus.plans.activity import access_logs, trail_events
 from cirrus.plans.detection import rule_input_logs
 from cirrus.plans.inventory import current_resources
 from cirrus.sources.tables import BUCKET_INVENTORY, ROLE_INVENTORY, inventories, load
@@ -43,3 +44,8 @@ def attack_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         latest_snapshot(load(spark, data_dir, BUCKET_INVENTORY)),
         latest_snapshot(load(spark, data_dir, ROLE_INVENTORY)),
     )
+
+
+def compromised_signins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ins that succeeded after an attack on the account; redelivered records count once."""
+    return investigation.compromised_signins(normalize_activity(deduplicate_events(trail_events(spark, data_dir))))
