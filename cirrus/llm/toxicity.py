@@ -57,13 +57,16 @@ class ToxicityModel:
         """Learns from at most ``documents`` labelled documents of each kind.
 
         ``docs``: ``doc_id`` and ``text``. ``labels``: ``doc_id`` and ``toxic`` (0 or 1; null is
-        skipped). Only this sample's ids are broadcast and only its words' counts, and one
-        passage per document, reach the driver. Without any toxic label, every text gets 0.
+        skipped; a document with both labels is toxic). Rates are those of all labelled
+        documents: each kind in the sample counts for as many as it was drawn from. Only this
+        sample's ids are broadcast and only its words' counts, and one passage per document,
+        reach the driver. Without any toxic label, every text gets 0.
         """
         draw = F.xxhash64(F.lit(seed), "doc_id")
-        known = labels.where("toxic is not null and doc_id is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
+        known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
+        stands_for = {r["toxic"]: max(1.0, r["count"] / documents) for r in known.groupBy("toxic").count().collect()}
         kinds = [known.where(F.col("toxic") == kind).orderBy(draw, "doc_id").limit(documents) for kind in (True, False)]
-        chosen = F.broadcast(kinds[0].union(kinds[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+        chosen = F.broadcast(kinds[0].union(kinds[1]))
         sample = staged(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id"), "labelled-sample")
         terms = cls._toxic_terms(sample)
         if not terms:
@@ -71,7 +74,7 @@ class ToxicityModel:
         tagger = WordTagger.fit(cls._labelled_chains(sample, terms))
         model = cls(tagger, [0.0, 1.0])
         level = F.least(F.round(model.tag("text")["weight"]).cast("int"), F.lit(3)).alias("level")
-        seen = Counter({(r["toxic"], r["level"]): r["count"] for r in sample.select("toxic", level).groupBy("toxic", "level").count().collect()})
+        seen = Counter({(r["toxic"], r["level"]): r["count"] * stands_for[r["toxic"]] for r in sample.select("toxic", level).groupBy("toxic", "level").count().collect()})
         rates = [(seen[True, i] + 0.02) / (seen[True, i] + seen[False, i] + 0.04) for i in range(4)]
         return cls(tagger, np.maximum.accumulate(rates).tolist())
 

@@ -60,6 +60,21 @@ def test_toxic_words_are_learned_and_marked(spark, odd_docs, no_docs):
     assert unlabelled.score(no_docs).count() == 0 and {r["toxicity"]["score"] for r in unlabelled.score(new).collect()} == {0.0}
 
 
+def test_scores_keep_the_share_of_toxic_labels_in_a_small_sample(spark):
+    chance = random.Random(6)
+    vocabulary = ["".join(chance.choices("aeioulmnrst", k=5)) for _ in range(400)]
+    rows = []
+    for i in range(1200):
+        words = chance.choices(vocabulary, k=30)
+        if i % 20 == 0 or i % 10 == 1:  # all 60 toxic documents and 120 clean ones say "grobznak", which stands for an insult
+            words[chance.randrange(30)] = "grobznak"
+        rows.append((i, " ".join(words), int(i % 20 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.ToxicityModel.fit(docs, docs.select("doc_id", "toxic"), documents=60)
+    score = model.score(spark.createDataFrame([("alone a grobznak here",)], "text string")).first()["toxicity"]["score"]
+    assert 0.15 < score < 0.6
+
+
 # Personal data made up for the test.
 PERSONAL = "Call +1 (743) 555-3824 or ann.lee7@mail3.example.com, card 4539 1488 0343 6467, no. 9807915762804490, born 1980-02-29, at 10.0.0.7, key 2abc3ff2ca8fb1e4c565a0eb63815530a948bdde, id 123-45-6789, v1.2.3, 2023-13-45."
 
