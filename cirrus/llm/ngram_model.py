@@ -172,8 +172,8 @@ class NgramModel:
 
     A-Z are lowered and words end at ASCII white space; each text closes with an end token. The
     probability of a word mixes its share of all tokens with its share of what followed the word
-    before it. The second part weighs as much as repeated pairs do in the corpus; pairs seen
-    once say no more than their words and are not stored.
+    before it. The second part weighs as much as repeated pairs do in the corpus, which is about
+    how often a pair of a new text has been seen before; pairs seen once are stored like others.
     """
 
     def __init__(self, counts: DataFrame, totals: tuple[int, int, float], table: CountFilter, frequent: pd.DataFrame, least: int):
@@ -184,11 +184,11 @@ class NgramModel:
     def fit(cls, docs: DataFrame, max_bits: int = 1 << 30, frequent_words: int = 1_000_000) -> NgramModel:
         """Counts the whole corpus. ``max_bits`` bounds the filter, ``frequent_words`` the exact table."""
         is_pair = F.col("key").bitwiseAND(F.lit(1)) == 1
-        counts = staged(count_ngrams(docs).where(~is_pair | (F.col("n") >= 2)), "ngram-counts")
-        powers = F.floor(F.log2(F.col("n") + 0.5)).cast("int") + F.when(is_pair, 0).otherwise(1)
+        counts = staged(count_ngrams(docs), "ngram-counts")
+        powers = F.floor(F.log2(F.col("n") + 0.5)).cast("int") + 1
         sizes = counts.groupBy(is_pair.alias("pair"), powers.alias("powers")).agg(F.count(F.lit(1)).alias("keys"), F.sum("n").alias("n")).collect()
         tokens, distinct = (sum(r[c] for r in sizes if not r["pair"]) for c in ("n", "keys"))
-        paired = min(0.9, sum(r["n"] for r in sizes if r["pair"]) / max(tokens, 1))
+        paired = min(0.9, sum(r["n"] for r in sizes if r["pair"] and r["powers"] > 1) / max(tokens, 1))
         # The least power of two that few enough words reach.
         words = sorted(((r["powers"], r["keys"]) for r in sizes if not r["pair"]), reverse=True)
         reached, least = 0, 1 << 62
@@ -210,11 +210,14 @@ class NgramModel:
         shared, size, paired = self.shared, self.tokens + 0.1 * (self.distinct + 1), self.paired
         state: dict = {}
 
+        def estimated(powers: np.ndarray) -> np.ndarray:
+            """The middle of the counts that have so many powers."""
+            return np.where(powers > 0, 0.75 * 2.0**powers - 0.5, 0.0)
+
         def describe(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
             """Hash, estimated count and exact count (-1 if not among the frequent words)."""
             table, keys, exact = shared.value
-            powers = table.powers(hashes)
-            estimate = np.where(powers > 0, 0.75 * 2.0**powers - 0.5, 0.0)
+            estimate = estimated(table.powers(hashes))
             signed = hashes.view(np.int64)
             at = np.minimum(np.searchsorted(keys, signed), max(len(keys) - 1, 0))
             found = exact[at] if len(keys) else np.zeros(len(hashes), dtype=np.int64)
@@ -225,8 +228,7 @@ class NgramModel:
             (hashes, estimate, exact), sizes = words.read(texts)
             end = words.values[1][0]
             starts = np.cumsum(sizes) - sizes
-            powers = shared.value[0].powers(_pair_keys(_before(hashes, END), hashes))
-            pairs = np.where(powers > 0, 1.5 * 2.0**powers - 0.5, 0.0)
+            pairs = estimated(shared.value[0].powers(_pair_keys(_before(hashes, END), hashes)))
             follows = np.minimum(1.0, pairs / np.maximum(_before(estimate, end), 1.0))
             likely = (1 - paired) * (estimate + 0.1) / size + paired * follows
             known = exact >= 0

@@ -122,6 +122,13 @@ def test_word_counts_are_exact_and_scores_follow_the_corpus(spark, odd_docs, no_
     assert all(r["score"] < 0 for r in found) and model.score(no_docs, "doc_id").count() == 0
 
 
+def test_pairs_seen_once_raise_the_score(spark):
+    model = ngram_model.NgramModel.fit(spark.createDataFrame([("a b c d e f",), ("x y x y x y",)], "text string"))
+    asked = spark.createDataFrame([(1, "a b c d e f"), (2, "a d b f c e")], "doc_id long, text string")
+    known, shuffled = (r["score"] for r in model.score(asked, "doc_id").orderBy("doc_id").collect())
+    assert known > shuffled + 1
+
+
 def test_filter_never_underestimates():
     keys = np.random.default_rng(2).integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2)
     words, powers = np.zeros(1 << 11, dtype=np.uint64), np.arange(5000) % 5 + 1
