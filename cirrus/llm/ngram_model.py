@@ -140,7 +140,9 @@ class CountFilter:
 def _build_filter(entries: DataFrame, n_entries: int, max_bits: int) -> CountFilter:
     """``entries``: ``key`` and ``powers``. Each segment of keys fills its own part of the filter."""
     bits = min(max(n_entries * BITS_PER_ENTRY, 1 << 18), max_bits)
-    size = 1 << (int(bits).bit_length() - 1 - 6 + (bits & (bits - 1) > 0 and 2 * bits <= max_bits))
+    # The next power of two, unless that is beyond the bound.
+    rounded = 1 << (bits - 1).bit_length()
+    size = (rounded if rounded <= max_bits else rounded // 2) // 64
     segments = 1 << (64 - SEGMENT_SHIFT)
     part, shift = size // segments, np.uint64(64 - (size.bit_length() - 1))
 

@@ -129,6 +129,12 @@ def test_pairs_seen_once_raise_the_score(spark):
     assert known > shuffled + 1
 
 
+def test_filter_grows_up_to_its_bound(spark):
+    entries = spark.createDataFrame([(5, 1)], "key long, powers int")
+    sizes = [64 * len(ngram_model._build_filter(entries, n, max_bits).words) for n, max_bits in [(25_000, 1 << 19), (25_000, 1 << 20), (99_000, 1 << 19), (99_000, 700_000), (0, 1 << 20)]]
+    assert sizes == [1 << 19, 1 << 19, 1 << 19, 1 << 19, 1 << 18]
+
+
 def test_filter_never_underestimates():
     keys = np.random.default_rng(2).integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2)
     words, powers = np.zeros(1 << 11, dtype=np.uint64), np.arange(5000) % 5 + 1
