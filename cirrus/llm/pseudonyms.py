@@ -22,15 +22,25 @@ from cirrus.llm.texts import text_function
 
 ROUNDS = 10
 
+# Characters of international account numbers by country.
+ACCOUNT_SIZES = {
+    "AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28,
+    "IE": 22, "IT": 27, "LT": 20, "LU": 20, "LV": 21, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24,
+}
+ACCOUNT = "|".join(rf"{c}\d\d(?: ?[A-Z\d]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z\d]{{{n % 4}}}" if n % 4 else "") for c, n in ACCOUNT_SIZES.items())
+
 # Tried from left to right at each place.
 PATTERN = re.compile(
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?<![\d.])(?P<address>(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)"
     r"|(?<!\d)(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)"
-    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\d)"
+    r"|(?P<phone>\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\d)"
     r"|(?<![A-Za-z0-9])(?P<secret>(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}|(?=[A-F]*\d)(?=\d*[A-F])[0-9A-F]{32,64})(?![A-Za-z0-9])"
     r"|(?<![\d-])(?P<security>\d{3}-\d\d-\d{4})(?![\d-])"
-    r"|(?<!\d)(?P<number>\d(?:[ -]?\d){8,18})(?!\d)",
+    rf"|(?<![A-Za-z0-9])(?=[A-Z][A-Z]\d\d)(?P<account>{ACCOUNT})(?![A-Za-z0-9])"
+    # Digits in one piece, or grouped as on cards (16 or 19, 15, 14, 13 and 19 digits) and in national phone numbers.
+    r"|(?<!\d)(?P<number>\d{9,19}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?:(?P=gap)\d{3}(?!\d))?|\d{6}(?P=gap)\d{4,5}|\d{4}(?P=gap)\d{5})"
+    r"|\d{6}[ -]\d{13}|[2-9]\d\d[ -][2-9]\d\d[ -]\d{4}|0[1-9](?:[ -]\d\d){4})(?!\d)",
     re.ASCII,
 )
 
@@ -118,13 +128,40 @@ def _date(value: str, permute: Permutation) -> str | None:
     return datetime.date.fromordinal(new).strftime(shape)
 
 
-def _number(value: str, permute: Permutation) -> str:
-    def change(digits: str) -> str:
-        card = 13 <= len(digits) <= 19 and luhn_valid(digits)
+def _is_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and luhn_valid(digits)
+
+
+def _number(value: str, permute: Permutation) -> str | None:
+    digits = "".join(c for c in value if c in DIGITS)
+    if digits == value:
         # Card numbers stay card numbers and others stay others, so the way back finds the same kind.
-        return permute.symbols(digits, "card" if card else "number", lambda new: (13 <= len(new) <= 19 and luhn_valid(new)) == card)
+        card = _is_card(digits)
+        return permute.symbols(digits, "card" if card else "number", lambda new: _is_card(new) == card)
+    if len(digits) == 10:
+        national = re.compile(r"0[1-9]" if digits[0] == "0" else r"[2-9]\d\d[2-9]", re.ASCII)
+        return _digits_only(value, lambda d: permute.symbols(d, "national", lambda new: bool(national.match(new))))
+    if len(value) == 23:
+        # Three more digits are mostly a security code: they belong to the card only if it is none without them.
+        if _is_card(digits[:16]):
+            return f"{_number(value[:19], permute)}{value[19:]}"
+        if _is_card(digits):
+            return _digits_only(value, lambda d: permute.symbols(d, "card", lambda new: _is_card(new) and not _is_card(new[:16])))
+        return None
+    return _digits_only(value, lambda d: permute.symbols(d, "card", _is_card)) if _is_card(digits) else None
 
-    return _digits_only(value, change)
+
+def _account(value: str, permute: Permutation) -> str | None:
+    country, given, rest = (plain := value.replace(" ", ""))[:2], plain[2:4], plain[4:]
+
+    def check(rest: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in f'{rest}{country}00')) % 97:02}"
+
+    if check(rest) != given:
+        return None
+    rest = permute.symbols(rest, "account")
+    new = iter(f"{country}{check(rest)}{rest}")
+    return "".join(c if c == " " else next(new) for c in value)
 
 
 def _email(value: str, permute: Permutation) -> str:
@@ -155,24 +192,27 @@ KINDS: dict[str, Callable[[str, Permutation], str | None]] = {
     "phone": _phone,
     "secret": _secret,
     "security": lambda value, permute: _digits_only(value, lambda d: permute.symbols(d, "security")),
+    "account": _account,
     "number": _number,
 }
 
 
 def replace_personal(text: str, permute: Permutation) -> tuple[str, list[str], list[int]]:
     """The text with pseudonyms, and the kind and start (in the new text) of each."""
-    parts, kinds, starts, at, size = [], [], [], 0, 0
-    for match in PATTERN.finditer(text):
+    parts, kinds, starts, at, size, look = [], [], [], 0, 0, 0
+    while match := PATTERN.search(text, look):
         kind = match.lastgroup
         new = KINDS[kind](match[0], permute)
         if new is None:
+            # What is no value as a whole may still hold one further on.
+            look = match.start() + 1
             continue
         parts += [text[at : match.start()], new]
         kinds.append(kind)
         size += match.start() - at
         starts.append(size)
         size += len(new)
-        at = match.end()
+        at = look = match.end()
     return "".join([*parts, text[at:]]) if parts else text, kinds, starts
 
 

@@ -91,6 +91,28 @@ def test_pseudonyms_keep_format_link_and_turn_back():
     assert pseudonyms.replace_personal(PERSONAL, pseudonyms.Permutation(b"other"))[0] != new
 
 
+def test_numbers_are_not_joined_with_what_follows():
+    there, back = pseudonyms.Permutation(b"key"), pseudonyms.Permutation(b"key", back=True)
+
+    def new(text):
+        changed = pseudonyms.replace_personal(text, there)[0]
+        assert pseudonyms.replace_personal(changed, back)[0] == text
+        return changed
+
+    # Numbers made up for the test.
+    for card in ("4539148803436467", "4539 1488 0343 6467", "4539-1488-0343-6467", "3782 822463 10005"):
+        alone = new(card)
+        assert alone != card and pseudonyms.luhn_valid("".join(c for c in alone if c.isdigit()))
+        for after in (" 12/27", " 123", " 1234", " 2019 2020"):
+            assert new(card + after) == alone + after
+    assert new("4539 1488 0343 6467").replace(" ", "") == new("4539148803436467")
+    for clean in ("2019 2020 2021", "2019 2020 2021 2022", "10 20 30 40 50 60", "DE88 3704 0044 0532 0130 00"):
+        assert new(clean) == clean
+    for personal in ("743-555-3824", "06 12 34 56 78", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "123456789"):
+        assert new(personal) != personal
+    assert new("+1 (826) 555-4081 190.137.223.204").startswith(new("+1 (826) 555-4081") + " ")
+
+
 @pytest.mark.parametrize("size", [2, 10, 37, 1000])
 def test_every_size_is_permuted(size):
     there, back = pseudonyms.Permutation(b"k"), pseudonyms.Permutation(b"k", back=True)
