@@ -46,6 +46,7 @@ PATTERN = re.compile(
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 DATE_FORMATS = {"-": "%Y-%m-%d", "/": "%d/%m/%Y", ".": "%d.%m.%Y"}
+MONTH_FIRST = "%m/%d/%Y"
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
 
@@ -118,14 +119,22 @@ def _digits_only(value: str, change: Callable[[str], str], skip: int = 0) -> str
 
 def _date(value: str, permute: Permutation) -> str | None:
     shape = DATE_FORMATS[next(c for c in value if c not in DIGITS)]
+    # With slashes the day comes first, unless the second number can only be a day.
+    month_first = "/" in value and int(value[3:5]) > 12
+    if month_first:
+        shape = MONTH_FIRST
     try:
         day = datetime.datetime.strptime(value, shape).date().toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    new = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
-    return datetime.date.fromordinal(new).strftime(shape)
+    while True:
+        day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
+        new = datetime.date.fromordinal(day)
+        # Month-first dates stay such, so the way back reads them alike.
+        if not month_first or new.day > 12:
+            return new.strftime(shape)
 
 
 def _is_card(digits: str) -> bool:

@@ -113,6 +113,15 @@ def test_numbers_are_not_joined_with_what_follows():
     assert new("+1 (826) 555-4081 190.137.223.204").startswith(new("+1 (826) 555-4081") + " ")
 
 
+def test_dates_with_the_month_first_are_replaced_and_turn_back():
+    there, back = pseudonyms.Permutation(b"key"), pseudonyms.Permutation(b"key", back=True)
+    # Dates made up for the test.
+    for date in [f"12/{day}/19{year}" for day in range(13, 32) for year in (55, 80)] + ["25/12/1980", "05/06/1980", "02/29/1980"]:
+        new, kinds, _ = pseudonyms.replace_personal(date, there)
+        assert new != date and kinds == ["date"] and pseudonyms.replace_personal(new, back)[0] == date
+    assert pseudonyms.replace_personal("02/30/1980 13/13/1980", there)[1] == []
+
+
 @pytest.mark.parametrize("size", [2, 10, 37, 1000])
 def test_every_size_is_permuted(size):
     there, back = pseudonyms.Permutation(b"k"), pseudonyms.Permutation(b"k", back=True)
