@@ -49,11 +49,11 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     """Groups documents whose fingerprints are linked, directly or through others.
 
     Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (bigint), ``component_id``
-    (the smallest id of the group, null if all its ids are null), ``kept`` (true for the rows of
-    one id and fingerprint in each group) and the row key. Texts without words share one group.
+    (the smallest id of the group, null if all its ids are null), ``kept`` (true for one row of
+    each group and its exact repeats) and the row key. Texts without words share one group.
     """
     prints = staged(docs.select("doc_id", fingerprints("text", words).alias("fingerprint"), row_key().alias(ROW_KEY)), "fingerprints")
-    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "fingerprint")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "fingerprint", ROW_KEY)
     distinct = staged(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct-fingerprints")
     roots = connected_components(link_fingerprints(distinct.select("fingerprint")))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
@@ -61,7 +61,7 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     )
     groups = rooted.groupBy("root").agg(F.min("first").alias("least"))
     named = rooted.join(groups, "root").select("fingerprint", "least")
-    kept = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("fingerprint") == F.col("least.fingerprint"))
+    kept = F.col(ROW_KEY) == F.col(f"least.{ROW_KEY}")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("least.doc_id").alias("component_id"), kept.alias("kept"), ROW_KEY)
 
 

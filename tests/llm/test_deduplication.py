@@ -74,6 +74,11 @@ def test_near_copies_form_groups(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_text_is_kept_without_ids(spark):
+    docs = spark.createDataFrame([(None, "one two three four"), (None, "One  two three four"), (None, "ONE two three four")], "doc_id long, text string")
+    assert simhash.near_duplicates(docs).where("kept").count() == 1
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r["root"] for r in components.connected_components(links).collect()} == {0, 100}
