@@ -135,8 +135,9 @@ def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     Within each output partition, documents stand in the order of the schedule.
     """
     times = mixture.documents.where("taken > 0").groupBy(ROW_KEY).agg((F.sum("taken") / F.sum("size")).alias("_times"))
-    slots = mixture.schedule.groupBy(ROW_KEY).agg(F.min("slot").alias("_slot"), F.max("slot").alias("_again"))
+    # Each copy stands where its first word does.
+    slots = mixture.schedule.where("first_word = 0").groupBy(ROW_KEY).agg(F.array_sort(F.collect_list("slot")).alias("_slots"))
     plan = times.join(slots, ROW_KEY).where("_times >= 0.5")
-    slots_of = F.slice(F.array("_slot", "_again"), 1, F.round("_times").cast("int"))
+    slots_of = F.slice("_slots", F.lit(1), F.round("_times").cast("int"))
     chosen = docs.withColumn(ROW_KEY, row_key()).join(plan, ROW_KEY).withColumn("_slot", F.explode(slots_of))
     return chosen.sortWithinPartitions("_slot").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -59,6 +59,14 @@ def test_sources_meet_their_targets(odd_docs, no_docs):
     assert mixing.mix_sources(no_docs).documents.count() == 0
 
 
+def test_documents_are_repeated_as_often_as_taken(spark):
+    docs = spark.createDataFrame([(i, f"w{i} " * 40, "a" if i < 3 else "b") for i in range(40)], "doc_id long, text string, source string")
+    mixture = mixing.mix_sources(docs, weights=(1, 1), share=1.0, most=5.0, block_words=16)
+    expected = {r["doc_id"]: int(r["taken"] / r["size"] + 0.5) for r in mixture.documents.collect()}
+    found = Counter(r["doc_id"] for r in mixing.apply_mixture(docs, mixture).collect())
+    assert max(expected.values()) == 5 and found == Counter(expected)
+
+
 def test_any_stretch_of_the_schedule_is_balanced(spark):
     rows = [(i, "w " * 50, "abc"[i % 3]) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
