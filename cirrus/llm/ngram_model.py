@@ -12,6 +12,7 @@ bounded broadcast table, all others from a join of their occurrences with the co
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -148,8 +149,10 @@ def _build_filter(entries: DataFrame, n_entries: int, max_bits: int) -> CountFil
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled: dict[int, np.ndarray] = {}
-        for batch in batches:
-            keys, powers = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+        # Many batches at once, as each segment costs some calls.
+        for some in itertools.batched(batches, 100):
+            table = pa.Table.from_batches(some)
+            keys, powers = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
             order = np.argsort(keys)
             keys, powers = keys[order], powers[order]
             owner = (keys >> np.uint64(SEGMENT_SHIFT)).astype(np.int64)
