@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, digest_index, language, licences, mixing, ngram_model, pseudonyms, simhash, sketches, toxicity
+from cirrus.llm import bpe, collocations, digest_index, language, licences, mixing, ngram_model, pseudonyms, quality_rules, simhash, sketches, toxicity
 from cirrus.sources.tables import fresh_path, load
 
 TOXIC_FROM = 0.7
@@ -92,3 +92,17 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
     decoded = rows.select("doc_id", "ids", codec.decode("ids").alias("decoded"))
     return decoded.select("doc_id", bpe.token_count("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, counted over all documents."""
+    return collocations.collocations(documents(spark, data_dir), threshold=10, top=2000)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass all quality rules, with the measures behind the plainest of them."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = docs.select("doc_id", quality_rules.QualityCascade.fit(docs).judge("text", measures).alias("q"))
+    failed = F.expr("q.n_words < 20 OR 100 * q.n_repeat_words > 30 * q.n_words").alias("base_failed")
+    return judged.select("doc_id", *(f"q.{name}" for name in measures), failed, "q.kept", F.col("q.failed").alias("failed_rule"))
