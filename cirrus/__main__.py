@@ -1,19 +1,20 @@
-"""Command line: ``python -m cirrus audit|normalize|detect ...``.
+"""Command line: ``python -m cirrus audit|daily|normalize|detect ...``.
 
 ``audit`` reads raw activity records and inventory snapshots, applies the eight rules and
 saves a report; ``normalize`` stores the ``access_logs`` and ``resources`` tables.
 Inputs are either a folder of landed parquet tables (``--tables``) or raw JSON documents
 (``--activity-json`` and ``--inventory-json``). ``detect`` audits tables stored as delimited
-text earlier (``--logs`` and ``--resources``).
+text earlier (``--logs`` and ``--resources``). ``daily`` saves one report for each day of the landed
+tables, or for each ``--day`` given, and replaces those days' earlier reports.
 """
 
 from __future__ import annotations
 
 import argparse
-from datetime import datetime
+from datetime import date, datetime
 
 from cirrus.config import Thresholds
-from cirrus.plans import jobs
+from cirrus.plans import daily, jobs
 from cirrus.session import audit_session
 from cirrus.sources import documents
 from cirrus.sources.tables import TRAIL_EVENTS, inventories, load
@@ -29,7 +30,7 @@ def _inputs(spark, args):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m cirrus", description=__doc__)
-    parser.add_argument("command", choices=["audit", "normalize", "detect"])
+    parser.add_argument("command", choices=["audit", "daily", "normalize", "detect"])
     parser.add_argument("--tables", help="folder of landed parquet tables")
     parser.add_argument("--activity-json", help="raw activity documents")
     parser.add_argument(
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--inventory-multiline", action=argparse.BooleanOptionalAction, default=True)
     parser.add_argument("--logs", help="stored access-log table, for detect")
     parser.add_argument("--resources", help="stored resource table, for detect")
+    parser.add_argument("--day", action="append", type=date.fromisoformat, help="day to audit, for daily; may be repeated")
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--report-time", help="ISO 8601 report time (default: now, UTC)")
     parser.add_argument("--single-document", action="store_true", help="save the report as one JSON document")
@@ -55,6 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "detect":
         if not (args.logs and args.resources):
             parser.error("detect needs --logs and --resources")
+    elif args.command == "daily" and not args.tables:
+        parser.error("daily needs --tables")
     elif not args.tables and not (args.activity_json and args.inventory_json):
         parser.error("give --tables, or both --activity-json and --inventory-json")
 
@@ -75,6 +79,10 @@ def main(argv: list[str] | None = None) -> None:
         admin_user=args.admin_user,
     )
     when = datetime.fromisoformat(args.report_time) if args.report_time else None
+    if args.command == "daily":
+        found = daily.daily_audits(spark, args.tables, args.output, args.day, thresholds, when)
+        print(f"{found.count()} findings saved under {args.output}")
+        return
     if args.command == "detect":
         saved = jobs.audit_stored_tables(spark, args.logs, args.resources, args.output, thresholds, when, args.single_document)
     else:

@@ -11,12 +11,13 @@ from cirrus.operators.findings import severity_weight
 from cirrus.operators.history import with_activity_names
 
 
-def activity_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Splits each user's timed activity where it pauses for more than ``gap_seconds``.
+def with_session_start(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Adds ``sec``, ``slot`` and ``session_start`` to rows that have a user and a time.
 
-    Rows in one time slot as long as the gap always share a session. So each user's rows are
-    first reduced to one per slot, and only these are put in order; the busiest account has
-    17,520 half-hour slots a year, whatever its number of calls.
+    A session ends where a user pauses for more than ``gap_seconds``. Rows in one time slot as
+    long as the gap always share a session. So each user's rows are first reduced to one per
+    slot, and only these are put in order; the busiest account has 17,520 half-hour slots a year,
+    whatever its number of calls.
     """
     known = logs.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
     timed = known.withColumn("sec", epoch_seconds(F.col("timestamp")))
@@ -28,7 +29,12 @@ def activity_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     pause = F.col("first_sec") - F.lag("last_sec").over(in_order)
     opening = slots.withColumn("opens", F.when(pause.isNull() | (pause > int(gap_seconds)), F.col("first")))
     sessions = opening.select("user", "slot", F.max("opens").over(in_order).alias("session_start"))
-    return timed.join(sessions, ["user", "slot"]).groupBy("user", "session_start").agg(
+    return timed.join(sessions, ["user", "slot"])
+
+
+def activity_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Splits each user's timed activity where it pauses for more than ``gap_seconds``."""
+    return with_session_start(logs, gap_seconds).groupBy("user", "session_start").agg(
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("status") == "fail").alias("failures"),

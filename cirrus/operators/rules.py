@@ -173,56 +173,64 @@ def _timed(logs: DataFrame) -> Column:
 # ---------------------------------------------------------------- rule 5: brute force
 
 
-def failures_per_second(fails: DataFrame) -> DataFrame:
+def failures_per_second(fails: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts failures (``user``, ``sec``) before anything is sorted: however many calls an
     attack makes, a user keeps one row per second, and one for all untimed failures."""
-    return fails.groupBy("user", "sec").agg(F.count(F.lit(1)).alias("fails"))
+    return fails.groupBy(*by, "user", "sec").agg(F.count(F.lit(1)).alias("fails"))
 
 
-def burst_hits(fails: DataFrame, failures: int, window_seconds: int, bucket_seconds: int) -> DataFrame:
+def burst_hits(
+    fails: DataFrame, failures: int, window_seconds: int, bucket_seconds: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Per user and second with failures: ``hit`` when at least ``failures`` of the user's
     failures fall in [sec, sec + W]; untimed failures never hit. ``counted`` is the number of
     failures, zero for the copies made by bucketing, so its sum gives each user's failures.
 
     A window frame holds at most one row per second of W.
     """
-    timed = bucketed_timeline(failures_per_second(fails), bucket_seconds, window_seconds)
-    ahead = Window.partitionBy("user", "bucket").orderBy("sec").rangeBetween(0, int(window_seconds))
+    timed = bucketed_timeline(failures_per_second(fails, by), bucket_seconds, window_seconds)
+    ahead = Window.partitionBy(*by, "user", "bucket").orderBy("sec").rangeBetween(0, int(window_seconds))
     within = F.sum("fails").over(ahead)
     return timed.select(
+        *by,
         "user",
         F.when(F.col("anchor"), F.col("fails")).otherwise(F.lit(0)).alias("counted"),
         (F.col("anchor") & F.col("sec").isNotNull() & (within >= F.lit(int(failures)))).alias("hit"),
     )
 
 
-def failure_bursts(logs: DataFrame, failures: int, window_seconds: int, bucket_seconds: int) -> DataFrame:
+def failure_bursts(
+    logs: DataFrame, failures: int, window_seconds: int, bucket_seconds: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Per user with failures: ``total_failures`` (all failure rows, untimed included)
     and ``burst`` (some failure at t has ``failures`` failures in [t, t + W]).
 
     One scan: untimed failures travel through the same shuffle and only count."""
     fails = logs.filter((F.col("status") == "fail") & F.col("user").isNotNull()).select(
-        "user", _timed(logs)
+        *by, "user", _timed(logs)
     )
-    hits = burst_hits(fails, failures, window_seconds, bucket_seconds)
-    return hits.groupBy("user").agg(F.sum("counted").alias("total_failures"), F.max("hit").alias("burst"))
+    hits = burst_hits(fails, failures, window_seconds, bucket_seconds, by)
+    return hits.groupBy(*by, "user").agg(F.sum("counted").alias("total_failures"), F.max("hit").alias("burst"))
 
 
-def brute_force(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def brute_force(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, by: Sequence[str] = ()) -> DataFrame:
     """Rule 5: users with at least N failed calls (any action) within W seconds.
 
     ``total_failures`` is the user's failure count over the whole input, not the
     count inside the window.
     """
     n, w = thresholds.brute_force_failures, thresholds.brute_force_window_seconds
-    per_user = failure_bursts(logs, n, w, thresholds.brute_force_bucket_seconds).filter("burst")
-    return brute_force_findings(per_user, thresholds)
+    per_user = failure_bursts(logs, n, w, thresholds.brute_force_bucket_seconds, by).filter("burst")
+    return brute_force_findings(per_user, thresholds, by)
 
 
-def brute_force_findings(per_user: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def brute_force_findings(
+    per_user: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, by: Sequence[str] = ()
+) -> DataFrame:
     """Rule 5 findings from flagged (user, total_failures) rows."""
     n, w = thresholds.brute_force_failures, thresholds.brute_force_window_seconds
     return per_user.select(
+        *by,
         F.lit(HIGH).alias("severity"),
         F.lit(BRUTE_FORCE).alias("rule"),
         F.concat(F.lit("user:"), F.col("user")).alias("resource_id"),
@@ -240,7 +248,7 @@ def brute_force_findings(per_user: DataFrame, thresholds: Thresholds = DEFAULT_T
 # ---------------------------------------------------------------- rule 6: suspicious IPs
 
 
-def sign_in_points(logs: DataFrame) -> DataFrame:
+def sign_in_points(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct (user, second, address) of timed sign-ins with a known address.
 
     Repeats are combined before the shuffle, so a flood of sign-ins from one address brings
@@ -251,10 +259,12 @@ def sign_in_points(logs: DataFrame) -> DataFrame:
         & F.col("user").isNotNull()
         & F.col("timestamp").isNotNull()
         & F.col("ip_address").isNotNull()
-    ).select("user", _timed(logs), F.col("ip_address").alias("ip")).distinct()
+    ).select(*by, "user", _timed(logs), F.col("ip_address").alias("ip")).distinct()
 
 
-def address_counts_by_window(points: DataFrame, windows: Sequence[int], bucket_seconds: int) -> DataFrame:
+def address_counts_by_window(
+    points: DataFrame, windows: Sequence[int], bucket_seconds: int, by: Sequence[str] = ()
+) -> DataFrame:
     """For every anchored sign-in (user, sec) and window length W: ``n``, the number of
     distinct addresses in [sec, sec + W].
 
@@ -267,16 +277,17 @@ def address_counts_by_window(points: DataFrame, windows: Sequence[int], bucket_s
     lengths share one bucketing (by the longest) and one shuffle.
     """
     widest = max(int(w) for w in windows)
-    timed = bucketed_timeline(points.select("user", "sec", "ip"), max(int(bucket_seconds), widest), widest)
+    timed = bucketed_timeline(points.select(*by, "user", "sec", "ip"), max(int(bucket_seconds), widest), widest)
     # One shuffle by (user, bucket) serves both windows below.
-    timed = timed.repartition("user", "bucket")
-    same_address = Window.partitionBy("user", "bucket", "ip").orderBy("sec")
+    timed = timed.repartition(*by, "user", "bucket")
+    same_address = Window.partitionBy(*by, "user", "bucket", "ip").orderBy("sec")
     previous = timed.withColumn("_prev", F.lag("sec").over(same_address))
     lengths = previous.select("*", F.explode(F.array(*[F.lit(int(w)) for w in windows])).alias("W"))
     first_anchor = F.greatest(
         F.coalesce(F.col("_prev") + 1, F.col("sec") - F.col("W")), F.col("sec") - F.col("W")
     )
     events = lengths.select(
+        *by,
         "user",
         "bucket",
         "W",
@@ -288,19 +299,21 @@ def address_counts_by_window(points: DataFrame, windows: Sequence[int], bucket_s
             )
         ),
     )
-    running = Window.partitionBy("user", "bucket", "W").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*by, "user", "bucket", "W").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
     counted = events.withColumn("n", F.sum("d").over(running))
     return counted.filter("probe").select(
-        "user", F.col("at").alias("sec"), F.col("W").cast("int").alias("W"), F.col("n").cast("bigint").alias("n")
+        *by, "user", F.col("at").alias("sec"), F.col("W").cast("int").alias("W"), F.col("n").cast("bigint").alias("n")
     )
 
 
-def address_counts(points: DataFrame, window_seconds: int, bucket_seconds: int) -> DataFrame:
+def address_counts(points: DataFrame, window_seconds: int, bucket_seconds: int, by: Sequence[str] = ()) -> DataFrame:
     """(user, sec, n) for one window length; see :func:`address_counts_by_window`."""
-    return address_counts_by_window(points, [window_seconds], bucket_seconds).drop("W")
+    return address_counts_by_window(points, [window_seconds], bucket_seconds, by).drop("W")
 
 
-def window_addresses(points: DataFrame, anchors: DataFrame, window_seconds: int, bucket_seconds: int) -> DataFrame:
+def window_addresses(
+    points: DataFrame, anchors: DataFrame, window_seconds: int, bucket_seconds: int, by: Sequence[str] = ()
+) -> DataFrame:
     """The sorted addresses of the window [sec, sec + W] of each (user, sec) in ``anchors``.
 
     Anchors are few (one per flagged user); each is matched to the sign-ins of its own
@@ -310,24 +323,29 @@ def window_addresses(points: DataFrame, anchors: DataFrame, window_seconds: int,
     broadcasts it when its measured size is under the broadcast threshold.
     """
     b = max(int(bucket_seconds), int(window_seconds), 1)
-    timed = bucketed_timeline(points.select("user", "sec", "ip"), bucket_seconds, window_seconds)
-    wanted = anchors.select("user", F.col("sec").alias("_t0"), F.floor(F.col("sec") / F.lit(b)).alias("bucket"))
-    inside = timed.join(wanted, ["user", "bucket"]).filter(
+    timed = bucketed_timeline(points.select(*by, "user", "sec", "ip"), bucket_seconds, window_seconds)
+    wanted = anchors.select(*by, "user", F.col("sec").alias("_t0"), F.floor(F.col("sec") / F.lit(b)).alias("bucket"))
+    inside = timed.join(wanted, [*by, "user", "bucket"]).filter(
         (F.col("sec") >= F.col("_t0")) & (F.col("sec") <= F.col("_t0") + F.lit(int(window_seconds)))
     )
-    return inside.groupBy("user", F.col("_t0").alias("sec")).agg(F.array_sort(F.collect_set("ip")).alias("ips"))
+    return inside.groupBy(*by, "user", F.col("_t0").alias("sec")).agg(F.array_sort(F.collect_set("ip")).alias("ips"))
 
 
 def earliest_address_windows(
-    points: DataFrame, counts: DataFrame, min_addresses: int, window_seconds: int, bucket_seconds: int
+    points: DataFrame,
+    counts: DataFrame,
+    min_addresses: int,
+    window_seconds: int,
+    bucket_seconds: int,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Per user, the earliest anchor whose window holds ``min_addresses`` addresses, with
     those addresses: (user, sec, ips)."""
-    earliest = counts.filter(F.col("n") >= F.lit(int(min_addresses))).groupBy("user").agg(F.min("sec").alias("sec"))
-    return window_addresses(points, earliest, window_seconds, bucket_seconds)
+    earliest = counts.filter(F.col("n") >= F.lit(int(min_addresses))).groupBy(*by, "user").agg(F.min("sec").alias("sec"))
+    return window_addresses(points, earliest, window_seconds, bucket_seconds, by)
 
 
-def suspicious_ip(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def suspicious_ip(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, by: Sequence[str] = ()) -> DataFrame:
     """Rule 6: users whose sign-ins show K distinct addresses within W seconds.
 
     The finding cites the earliest qualifying window, its address count and the
@@ -335,15 +353,19 @@ def suspicious_ip(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     """
     k, w = thresholds.suspicious_ip_count, thresholds.suspicious_ip_window_seconds
     b = thresholds.suspicious_ip_bucket_seconds
-    points = sign_in_points(logs)
-    return suspicious_ip_findings(earliest_address_windows(points, address_counts(points, w, b), k, w, b), thresholds)
+    points = sign_in_points(logs, by)
+    earliest = earliest_address_windows(points, address_counts(points, w, b, by), k, w, b, by)
+    return suspicious_ip_findings(earliest, thresholds, by)
 
 
-def suspicious_ip_findings(earliest: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def suspicious_ip_findings(
+    earliest: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, by: Sequence[str] = ()
+) -> DataFrame:
     """Rule 6 findings from (user, ips) rows, ips sorted."""
     w = thresholds.suspicious_ip_window_seconds
     listed = F.array_join(F.col("ips"), ", ")
     return earliest.select(
+        *by,
         F.lit(HIGH).alias("severity"),
         F.lit(SUSPICIOUS_IP).alias("rule"),
         F.concat(F.lit("user:"), F.col("user")).alias("resource_id"),
@@ -362,22 +384,25 @@ def suspicious_ip_findings(earliest: DataFrame, thresholds: Thresholds = DEFAULT
 # ---------------------------------------------------------------- rule 7: admin overuse
 
 
-def admin_daily_counts(logs: DataFrame, admin_user: str) -> DataFrame:
+def admin_daily_counts(logs: DataFrame, admin_user: str, by: Sequence[str] = ()) -> DataFrame:
     return (
         logs.filter((F.col("user") == admin_user) & F.col("timestamp").isNotNull())
-        .groupBy(F.to_date("timestamp").alias("activity_date"))
+        .groupBy(*by, F.to_date("timestamp").alias("activity_date"))
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
 
 
-def admin_overuse(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def admin_overuse(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, by: Sequence[str] = ()) -> DataFrame:
     """Rule 7: each calendar day on which the administrator made at least M calls."""
-    daily = admin_daily_counts(logs, thresholds.admin_user)
-    return admin_overuse_findings(daily.filter(F.col("event_count") >= thresholds.admin_daily_actions), thresholds)
+    daily = admin_daily_counts(logs, thresholds.admin_user, by)
+    return admin_overuse_findings(daily.filter(F.col("event_count") >= thresholds.admin_daily_actions), thresholds, by)
 
 
-def admin_overuse_findings(daily: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def admin_overuse_findings(
+    daily: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, by: Sequence[str] = ()
+) -> DataFrame:
     return daily.select(
+        *by,
         F.lit(MEDIUM).alias("severity"),
         F.lit(ADMIN_OVERUSE).alias("rule"),
         F.lit(f"user:{thresholds.admin_user}").alias("resource_id"),
@@ -401,16 +426,23 @@ def rule_inputs(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
     )
 
 
-def activity_findings(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Rules 5, 6 and 7 with their evidence count (and date, for rule 7)."""
+def activity_findings(
+    logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Rules 5, 6 and 7 with their evidence count (and date, for rule 7).
+
+    With ``by``, columns of ``logs`` such as a date, the rules judge each of their values on its
+    own, in the same shuffles, and findings carry those columns in front.
+    """
     none_date = F.lit(None).cast("date").alias("evidence_date")
-    bf = brute_force(logs, thresholds).select(
-        "severity", "rule", "resource_id", none_date, F.col("total_failures").alias("evidence_count"), "reason"
+    bf = brute_force(logs, thresholds, by).select(
+        *by, "severity", "rule", "resource_id", none_date, F.col("total_failures").alias("evidence_count"), "reason"
     )
-    si = suspicious_ip(logs, thresholds).select(
-        "severity", "rule", "resource_id", none_date, F.col("ip_count").alias("evidence_count"), "reason"
+    si = suspicious_ip(logs, thresholds, by).select(
+        *by, "severity", "rule", "resource_id", none_date, F.col("ip_count").alias("evidence_count"), "reason"
     )
-    ao = admin_overuse(logs, thresholds).select(
+    ao = admin_overuse(logs, thresholds, by).select(
+        *by,
         "severity",
         "rule",
         "resource_id",

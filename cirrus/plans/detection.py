@@ -8,7 +8,7 @@ from cirrus.config import DEFAULT_THRESHOLDS, Thresholds
 from cirrus.operators import findings, rules
 from cirrus.plans.activity import access_logs
 from cirrus.plans.inventory import current_resources
-from cirrus.sources.tables import work_root
+from cirrus.sources.tables import stored
 
 
 def rule_public_storage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,9 @@ def rule_brute_force(spark: SparkSession, data_dir: str, thresholds: Thresholds
 
 
 def rule_suspicious_ip(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    return rules.suspicious_ip(access_logs(spark, data_dir), thresholds)
+    """The sign-ins are stored first, as the rule reads them twice: to find windows and to list addresses."""
+    signins = access_logs(spark, data_dir).where("action = 'ConsoleLogin'").select("user", "timestamp", "ip_address", "action")
+    return rules.suspicious_ip(stored(signins, "sign-ins"), thresholds)
 
 
 def rule_admin_overuse(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -48,10 +50,9 @@ def rule_admin_overuse(spark: SparkSession, data_dir: str, thresholds: Threshold
 
 
 def rule_input_logs(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The access-log rows the three behaviour rules read, checkpointed once to the shared
-    work folder, so that the rules share one scan of the raw records instead of three."""
-    work_root(spark)
-    return rules.rule_inputs(access_logs(spark, data_dir), thresholds).checkpoint(eager=True)
+    """The access-log rows the three behaviour rules read, stored once in the shared work
+    folder, so that the rules share one scan of the raw records instead of three."""
+    return stored(rules.rule_inputs(access_logs(spark, data_dir), thresholds), "rule-inputs")
 
 
 def activity_rules(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.operators import history
 from cirrus.operators import inventory as inv
 from cirrus.sources.tables import BUCKET_INVENTORY, INSTANCE_INVENTORY, ROLE_INVENTORY, fresh_path, inventories, load
 
+VERSIONS_DDL = "version BIGINT, folder STRING"
+
 
 def current_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``resources`` table: latest snapshot of each inventory source."""
@@ -70,19 +74,26 @@ def finding_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_resources(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merges all inventory snapshots into the stored resource table, in one aggregation.
 
-    The table lives in numbered versions under ``table``. A merge reads the newest one and
-    writes the next, so a failed merge leaves the table as it was; snapshots merged before
-    change nothing.
+    Every merge writes a new folder under ``table`` and, once that is complete, adds it to the list
+    of versions in ``table/versions``. Readers take the newest one listed, so a merge that failed
+    at any point leaves the table as it was. Snapshots merged before change nothing.
     """
     table = table or fresh_path(spark, "resource_table")
-    version, current = 0, None
+    snapshots = inv.normalize_snapshots(*inventories(spark, data_dir))
+    layout = inv.upsert_snapshot(None, snapshots).schema
+    newest = _newest_version(spark, table)
+    current = spark.read.schema(layout).parquet(f"{table}/{newest['folder']}") if newest else None
+    folder = f"state-{uuid.uuid4().hex}"
+    inv.upsert_snapshot(current, snapshots).write.parquet(f"{table}/{folder}")
+    listed = spark.createDataFrame([((newest["version"] if newest else 0) + 1, folder)], VERSIONS_DDL)
+    listed.coalesce(1).write.mode("append").json(f"{table}/versions")
+    return spark.read.schema(layout).parquet(f"{table}/{folder}")
+
+
+def _newest_version(spark: SparkSession, table: str) -> Row | None:
     try:
-        stored = spark.read.parquet(table)
-        version = stored.agg(F.max("version")).first()[0] or 0
-        current = stored.filter(F.col("version") == version).drop("version")
+        return spark.read.schema(VERSIONS_DDL).json(f"{table}/versions").orderBy(F.desc("version")).first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    path = f"{table}/version={version + 1}"
-    inv.upsert_snapshot(current, inv.normalize_snapshots(*inventories(spark, data_dir))).write.parquet(path)
-    return spark.read.parquet(path)
+        return None

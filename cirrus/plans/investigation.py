@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.operators import history, investigation, rules
+from cirrus.operators import behaviour, history, investigation, networks, rules
 from cirrus.operators.activity import deduplicate_events, normalize_activity
 from cirrus.operators.inventory import latest_snapshot, normalize_snapshots
 from cirrus.plans.activity import access_logs, trail_events
 from cirrus.plans.detection import rule_input_logs
 from cirrus.plans.inventory import current_resources
-from cirrus.sources.tables import BUCKET_INVENTORY, ROLE_INVENTORY, inventories, load
+from cirrus.sources.tables import BUCKET_INVENTORY, INSTANCE_INVENTORY, ROLE_INVENTORY, inventories, load, stored
 
 
 def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,26 @@ def attack_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def compromised_signins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ins that succeeded after an attack on the account; redelivered records count once."""
     return investigation.compromised_signins(normalize_activity(deduplicate_events(trail_events(spark, data_dir))))
+
+
+def attack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ins followed within a day by a policy change and then by data access."""
+    return behaviour.attack_sequences(access_logs(spark, data_dir))
+
+
+def unusual_action_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions scored by how unlikely the order of their actions is; redelivered records count once."""
+    logs = normalize_activity(deduplicate_events(trail_events(spark, data_dir)))
+    known = stored(logs.where("user is not null and timestamp is not null").select("user", "timestamp", "action"), "known-activity")
+    n_actions = known.select(F.count_distinct("action")).first()[0]
+    return behaviour.unusual_action_order(stored(behaviour.action_steps(known), "action-steps"), n_actions)
+
+
+def activity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each user's daily activity changed most clearly for good."""
+    return behaviour.activity_shifts(access_logs(spark, data_dir))
+
+
+def source_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest network that current security groups name for each source address."""
+    return networks.source_networks(access_logs(spark, data_dir), latest_snapshot(load(spark, data_dir, INSTANCE_INVENTORY)))

@@ -104,8 +104,8 @@ def save_report(
         single_document=single_document,
     )
     if single_document:
-        docs = report_io.read_report_documents(spark, f"{output}/report")
-        return fnd.rank_findings(docs.select(*FINDING_COLUMNS), []).select("position", *FINDING_COLUMNS)
+        # The stored findings are many files, the document is one.
+        return fnd.rank_findings(spark.read.parquet(staged), []).select("position", *FINDING_COLUMNS)
     return report_io.read_written_findings(spark, f"{output}/report").select("position", *FINDING_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from cirrus.plans.reports import report_findings
 from cirrus.schemas import ACCESS_LOG_COLUMNS, RESOURCE_COLUMNS
 from cirrus.sources import delimited
 from cirrus.sources import reports as report_io
-from cirrus.sources.tables import fresh_path
+from cirrus.sources.tables import fresh_path, stored
 
 
 def store_normalized_text(spark: SparkSession, data_dir: str, output: str) -> tuple[str, str]:
@@ -53,12 +53,13 @@ def detect_from_stored_tables(
     output: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """The eight rules over access logs and resources stored as text and read back by header."""
+    """The eight rules over access logs and resources stored as text and read back by header.
+
+    The log text is parsed once; the rules share the typed rows."""
     output = output or fresh_path(spark, "stored_tables")
     logs_path, resources_path = store_normalized_text(spark, data_dir, output)
-    logs = delimited.read_access_logs(spark, logs_path)
-    resources = delimited.read_resources(spark, resources_path)
-    return rules.all_findings(resources, logs, thresholds)
+    logs = stored(rules.rule_inputs(delimited.read_access_logs(spark, logs_path), thresholds), "rule-inputs")
+    return rules.all_findings(delimited.read_resources(spark, resources_path), logs, thresholds)
 
 
 def write_report_json(

@@ -16,14 +16,13 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from cirrus.functions.time import parse_event_time
 from cirrus.schemas import ACCESS_LOG_COLUMNS, RESOURCE_COLUMNS
+from cirrus.sources.tables import stored
 
 CELL_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_OPTIONS = {"header": "true", "lineSep": "\r\n", **CELL_OPTIONS}
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Stands in, while reading, for a quoted empty cell so that it stays '' rather than null.
 EMPTY_MARK = "\u0000empty\u0000"
-# Commas that stand outside quotes.
-CELL_BORDER = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,31 +49,28 @@ def write_table(df: DataFrame, path: str, columns: Sequence[str]) -> None:
 def read_cells(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Reads delimited text as strings bound by each file's header; absent columns are null.
 
-    Headers are lines that hold at least two expected names (or the only one): a light pass
-    over the text finds each file's header and how many columns the widest one has, so any
-    number of further columns may stand in any order. The data is then read once. A file with
-    rows but no such header fails the read. Only an empty cell is null.
+    A file's header is its first line that isn't blank. A light pass over the text finds these
+    lines, so files with any number of further columns in any order can lie side by side; the
+    data is then parsed once. A file whose header names none of the columns fails the read. Only
+    an empty cell is null.
     """
     paths = paths if isinstance(paths, str) else list(paths)
-    names = F.array(*[F.lit(c) for c in columns])
-    lines = spark.read.text(paths).select(
-        F.transform(F.split("value", CELL_BORDER), lambda x: F.regexp_replace(x, '^\ufeff?"?|"$', "")).alias("header"),
-        F.col("_metadata.file_path").alias("_hfile"),
-    )
-    headers = lines.filter(F.size(F.array_intersect("header", names)) >= min(2, len(columns))).groupBy("_hfile").agg(F.first("header").alias("header"))
-    width = headers.agg(F.max(F.size("header"))).first()[0] or len(columns)
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    raw = (
-        spark.read.schema(schema)
-        .options(header="false", multiLine="true", mode="PERMISSIVE", emptyValue=EMPTY_MARK, **CELL_OPTIONS)
-        .csv(paths)
-        .select(F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("cells"), F.col("_metadata.file_path").alias("file"))
-    )
+    file = F.col("_metadata.file_path").alias("file")
+    opening = spark.read.text(paths).where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    opening = opening.select(F.regexp_replace("value", "^\ufeff", "").alias("line"), file, F.monotonically_increasing_id().alias("place"))
+    lines = stored(opening.groupBy("file").agg(F.min_by("line", "place").alias("line")), "headers")
+    commas = F.length("line") - F.length(F.replace("line", F.lit(",")))
+    names = [f"_c{i}" for i in range((lines.agg(F.max(commas)).first()[0] or 0) + 1)]
+    parsed = F.from_csv("line", ", ".join(f"{name} STRING" for name in names), CELL_OPTIONS)
+    headers = lines.select("file", parsed.alias("h")).select("file", F.array("h.*").alias("header"))
+    unknown = headers.where(~F.coalesce(F.arrays_overlap("header", F.array(*[F.lit(c) for c in columns])), F.lit(False))).first()
+    if unknown:
+        raise ValueError(f"no header with the expected columns in {unknown['file']}")
+    # The reader drops each file's first line; columns keep the names of the schema.
+    options = {"header": "true", "enforceSchema": "true", "multiLine": "true", "emptyValue": EMPTY_MARK, **CELL_OPTIONS}
+    cells = spark.read.schema(StructType([StructField(name, StringType()) for name in names])).options(**options).csv(paths)
     # One header row per file: adaptive execution broadcasts it from its measured size.
-    bound = raw.join(headers, raw["file"] == headers["_hfile"], "left")
-    missing = F.raise_error(F.concat(F.lit("no header with the expected columns in "), F.col("file")))
-    bound = bound.withColumn("header", F.coalesce("header", missing.cast("array<string>")))
-    bound = bound.filter(F.size(F.array_intersect("cells", names)) < F.size(F.array_intersect("header", names)))
+    bound = cells.select(F.array(*names).alias("cells"), file).join(headers, "file")
 
     def cell(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name))

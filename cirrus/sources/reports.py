@@ -83,6 +83,32 @@ def read_written_summaries(spark: SparkSession, path: str) -> DataFrame:
     ).json(f"{path}/summary")
 
 
+def write_dated_reports(findings: DataFrame, dates: DataFrame, path: str, generated_at: str) -> None:
+    """Writes one report per date of ``dates``, each replacing the one stored for that date before.
+
+    ``findings`` carry ``audit_date``. A report is a folder of JSON lines: its summary at position
+    0, with zero counts if there are no findings, then the findings in ranking order. Keeping both
+    in one folder means that replacing it leaves nothing of the earlier report.
+    """
+    key = ["audit_date"]
+    base = findings.select(*key, *FINDING_COLUMNS)
+    counts = dates.select(*key).join(summarize(base, key), key, "left").fillna(0)
+    heads = counts.select(
+        *key, F.lit(0).cast("bigint").alias("position"), F.lit(generated_at).alias("generated_at"), F.struct("total", *SEVERITY_ORDER).alias("summary")
+    )
+    lines = heads.unionByName(rank_findings(base, key), allowMissingColumns=True)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*key).json(path)
+
+
+def read_dated_reports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The summaries and the ranked findings of reports stored by date."""
+    summary = "generated_at STRING, summary STRUCT<total: BIGINT, HIGH: BIGINT, MEDIUM: BIGINT, LOW: BIGINT>"
+    findings = ", ".join(f"{name} STRING" for name in FINDING_COLUMNS)
+    lines = spark.read.schema(f"position BIGINT, {summary}, {findings}, audit_date DATE").json(path)
+    heads = lines.where("position = 0").select("audit_date", "generated_at", "summary")
+    return heads, lines.where("position > 0").select("audit_date", "position", *FINDING_COLUMNS)
+
+
 def read_report_summaries(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per saved report document: its time ('unknown' if missing), the stored counts and
     how many ``findings`` it lists."""

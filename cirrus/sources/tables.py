@@ -60,6 +60,16 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or root
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Writes a result that several steps read to the shared work folder, and reads it back.
+
+    Each step then reads only the columns it needs, and a lost executor costs a re-read.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the work root for one run's output."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex}")
