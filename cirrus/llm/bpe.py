@@ -12,6 +12,7 @@ import functools
 import json
 import math
 import os
+import struct
 from collections.abc import Callable
 
 import ahocorasick
@@ -27,8 +28,11 @@ from cirrus.llm.texts import held, text_function
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Pieces and token pairs that a worker remembers at least, and the longest piece worth it.
-CACHE_ENTRIES = 100_000
+CACHE_ENTRIES = 200_000
 CACHED_LENGTH = 100
+# Two token ids, the first times this, make one key. It is odd, so that the low bits, on which the
+# speed of a dict depends, differ between pairs.
+PAIR = (1 << 32) - 5
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -49,7 +53,7 @@ class Remembered(dict):
         result = self.older.get(argument)
         if result is None:
             result = self.function(argument)
-        if len(argument) < CACHED_LENGTH:
+        if isinstance(argument, int) or len(argument) < CACHED_LENGTH:
             if len(self) >= CACHE_ENTRIES:
                 self.older = dict(self)
                 self.clear()
@@ -96,7 +100,7 @@ class BytePairEncoder:
                 self.tokens.add_word(self.spelled[token].decode("latin-1"), (len(self.spelled[token]), token))
         self.tokens.make_automaton()
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
-        self.compatible = Remembered(lambda pair: self._apart(*pair))
+        self.compatible = Remembered(lambda pair: self._apart(*divmod(pair, PAIR)))
         self.pieces = Remembered(self._encode_piece)
 
     def _apart(self, left: int, right: int, until: float = math.inf) -> bool:
@@ -127,17 +131,19 @@ class BytePairEncoder:
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
-        last: list[tuple[int, int] | None] = [None] * (len(data) + 1)
+        compatible, done = self.compatible, -1
+        # The last token of the prefix up to each byte, and where the prefix before that token ends.
+        last, before = [0] * len(data), [0] * len(data)
         for end, (length, token) in self.tokens.iter(data):
-            start = end + 1 - length
-            if last[end + 1] is None and (start == 0 or self.compatible[last[start][1], token]):
-                last[end + 1] = (length, token)
-        ids, at = [], len(data)
-        while at:
-            length, token = last[at]
-            ids.append(token)
-            at -= length
-        return np.array(ids[::-1], dtype="<u4").tobytes()
+            if end != done:
+                rest = end - length
+                if rest < 0 or compatible[last[rest] * PAIR + token]:
+                    last[end], before[end], done = token, rest, end
+        ids, at = [], len(data) - 1
+        while at >= 0:
+            ids.append(last[at])
+            at = before[at]
+        return struct.pack(f"<{len(ids)}I", *ids[::-1])
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
