@@ -8,9 +8,10 @@ and line breaks is replaced by one space.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-import zlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,23 +28,39 @@ def text_digest(text: str = "text") -> Column:
 class DigestIndex:
     """Digests of all texts admitted so far, stored under ``path`` and reopened from there.
 
-    ``buckets`` is fixed when the index is first made: choose it so that one bucket of 44-byte
-    entries sorts in an executor's memory. Writers must take turns.
+    ``buckets`` is fixed when the index is first made and then read from ``<path>-layout``, whatever
+    is asked for: choose it so that one bucket of 44-byte entries sorts in an executor's memory.
+    Writers must take turns.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
-        self.name = f"digest_index_{zlib.crc32(path.encode()):08x}"
+        path = path.rstrip("/")
+        self.name = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()}"
+        buckets = self._layout(f"{path}-layout", buckets)
         location = path.replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
 
+    def _layout(self, path: str, buckets: int) -> int:
+        """The stored number of buckets; stores the one given if there is none yet."""
+        try:
+            known = self.spark.read.schema("buckets INT").json(path).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            known = None
+        if known:
+            return known["buckets"]
+        self.spark.createDataFrame([(buckets,)], "buckets INT").coalesce(1).write.mode("append").json(path)
+        return buckets
+
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
         """Admits the new texts of ``docs`` and says which rows stay.
 
         Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (the document that stays
@@ -51,8 +68,12 @@ class DigestIndex:
         this batch with the text), ``kept``, ``digest`` and the row key. Exactly one row of
         each new text is kept, also among repeated ids; null ids come after all others. An
         empty table gives an empty result and leaves the index as it is.
+
+        Give each batch a name of its own to be able to repeat it: added again under that name,
+        after a later step failed, it gets the same answer. Without one, all its texts are known
+        by then and none is kept.
         """
-        batch = uuid.uuid4().hex
+        batch = batch or uuid.uuid4().hex
         tags = staged(
             docs.select("doc_id", text_digest().alias("digest"), row_key().alias(ROW_KEY), F.monotonically_increasing_id().alias("row")),
             "digests",

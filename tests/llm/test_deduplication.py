@@ -82,3 +82,15 @@ def test_one_text_is_kept_without_ids(spark):
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r["root"] for r in components.connected_components(links).collect()} == {0, 100}
+
+
+def test_a_reopened_index_knows_its_texts_and_repeats_named_batches(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i % 150}") for i in range(200)], "doc_id long, text string")
+    first = digest_index.DigestIndex(spark, f"{scratch}/index", buckets=4)
+    kept = first.add(docs, "monday").where("kept").count()
+    # As a new session would: the catalog has forgotten the table, the files are there.
+    spark.sql(f"DROP TABLE {first.name}")
+    again = digest_index.DigestIndex(spark, f"{scratch}/index/")
+    assert again.add(docs, "monday").where("kept").count() == kept == 150
+    assert again.add(docs, "tuesday").where("kept").count() == 0
+    assert again.table().count() == 150
