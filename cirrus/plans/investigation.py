@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.operators import behaviour, history, investigation, networks, rules
+from cirrus.operators import behaviour, context, credentials, history, investigation, networks, role_access, rules
 from cirrus.operators.activity import deduplicate_events, normalize_activity
 from cirrus.operators.inventory import latest_snapshot, normalize_snapshots
 from cirrus.plans.activity import access_logs, trail_events
 from cirrus.plans.detection import rule_input_logs
 from cirrus.plans.inventory import current_resources
-from cirrus.sources.tables import BUCKET_INVENTORY, INSTANCE_INVENTORY, ROLE_INVENTORY, inventories, load, stored
+from cirrus.sources.tables import BUCKET_INVENTORY, INSTANCE_INVENTORY, ROLE_INVENTORY, fresh_path, inventories, load, stored
 
 
 def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,24 @@ def activity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest network that current security groups name for each source address."""
     return networks.source_networks(access_logs(spark, data_dir), latest_snapshot(load(spark, data_dir, INSTANCE_INVENTORY)))
+
+
+def role_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current role with the policies that make it an administrator, its users and its last use."""
+    uses = stored(role_access.role_uses(access_logs(spark, data_dir)), "role-uses")
+    return role_access.role_access_review(latest_snapshot(load(spark, data_dir, ROLE_INVENTORY)), uses)
+
+
+def credential_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts compromised by a sign-in or by credentials handed on; redelivered records count once."""
+    logs = normalize_activity(deduplicate_events(trail_events(spark, data_dir)))
+    known = stored(logs.where("user is not null and timestamp is not null"), "known-activity")
+    return credentials.credential_spread(known, investigation.compromised_signins(known))
+
+
+def activity_in_context(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes all activity with the settings its resources had at that time, to a new folder, and reads it back."""
+    output = output or fresh_path(spark, "activity-in-context")
+    snapshots = normalize_snapshots(*inventories(spark, data_dir))
+    context.activity_in_context(access_logs(spark, data_dir), snapshots, load(spark, data_dir, ROLE_INVENTORY)).write.parquet(output)
+    return spark.read.parquet(output)

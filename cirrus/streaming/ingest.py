@@ -4,7 +4,8 @@ The file sink commits each micro-batch atomically in its own log, and the checkp
 records which landed files each batch took, so a job stopped at any point and started
 again neither loses nor repeats rows. Late records simply land in their own event-date
 partition; nothing is dropped for lateness. Per-batch kept and skipped counts are
-observed metrics of each batch (``StreamingQuery.recentProgress``).
+observed metrics of each batch (``StreamingQuery.recentProgress``); ``cirrus.streaming.ledger``
+keeps lasting ones.
 """
 
 from __future__ import annotations
