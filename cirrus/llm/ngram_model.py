@@ -4,7 +4,8 @@ Counts of words and word pairs over the whole training corpus are rounded down t
 The filter holds one entry for every power up to an n-gram's count, so asking for ever higher
 powers until one is missing gives the count back, from about a byte and a half per n-gram. The
 filter is built in segments on the executors and broadcast; its size follows the corpus up to a
-set bound, past which counts are more often overestimated but nothing is left out.
+set bound. Past that it holds the n-grams above the least count that fits, and the rarer ones of
+each text come from a join with the count table: its error rate is the same for every corpus.
 
 Exact counts, for the unigram baseline, come from two places: the most frequent words from a
 bounded broadcast table, all others from a join of their occurrences with the count table.
@@ -19,10 +20,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.llm.texts import Numbers, blocks, staged, text_function
+from cirrus.llm.texts import ROW_KEY, Numbers, blocks, row_key, staged, text_function
 
 # Stands for the end of a text, and for what precedes its first word.
 END = 2
@@ -172,6 +173,16 @@ def _build_filter(entries: DataFrame, n_entries: int, max_bits: int) -> CountFil
     return CountFilter(words)
 
 
+def _powers() -> Column:
+    """How many entries the filter has for a count: 1 + log2, rounded down."""
+    return F.floor(F.log2(F.col("n") + 0.5)).cast("int") + 1
+
+
+def _estimated(powers: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have so many powers."""
+    return np.where(powers > 0, 0.75 * 2.0**powers - 0.5, 0.0)
+
+
 class NgramModel:
     """Scores texts by the words and word pairs of a training corpus. Make one with :meth:`fit`.
 
@@ -179,19 +190,19 @@ class NgramModel:
     probability of a word mixes its share of all tokens with its share of what followed the word
     before it. The second part weighs as much as repeated pairs do in the corpus, which is about
     how often a pair of a new text has been seen before; pairs seen once are stored like others.
+    After a word that the corpus lacks, only the first part counts.
     """
 
-    def __init__(self, counts: DataFrame, totals: tuple[int, int, float], table: CountFilter, frequent: pd.DataFrame, least: int):
-        self.counts, (self.tokens, self.distinct, self.paired), self.least = counts, totals, least
+    def __init__(self, counts: DataFrame, totals: tuple[int, int, float], table: CountFilter, held: int, frequent: pd.DataFrame, least: int):
+        self.counts, (self.tokens, self.distinct, self.paired), self.held, self.least = counts, totals, held, least
         self.shared = counts.sparkSession.sparkContext.broadcast((table, frequent["key"].to_numpy(), frequent["n"].to_numpy()))
 
     @classmethod
     def fit(cls, docs: DataFrame, max_bits: int = 1 << 30, frequent_words: int = 1_000_000) -> NgramModel:
-        """Counts the whole corpus. ``max_bits`` bounds the filter, ``frequent_words`` the exact table."""
+        """Counts the whole corpus. ``max_bits`` (2**18 or more) bounds the filter, ``frequent_words`` the exact table."""
         is_pair = F.col("key").bitwiseAND(F.lit(1)) == 1
         counts = staged(count_ngrams(docs), "ngram-counts")
-        powers = F.floor(F.log2(F.col("n") + 0.5)).cast("int") + 1
-        sizes = counts.groupBy(is_pair.alias("pair"), powers.alias("powers")).agg(F.count(F.lit(1)).alias("keys"), F.sum("n").alias("n")).collect()
+        sizes = counts.groupBy(is_pair.alias("pair"), _powers().alias("powers")).agg(F.count(F.lit(1)).alias("keys"), F.sum("n").alias("n")).collect()
         tokens, distinct = (sum(r[c] for r in sizes if not r["pair"]) for c in ("n", "keys"))
         paired = min(0.9, sum(r["n"] for r in sizes if r["pair"] and r["powers"] > 1) / max(tokens, 1))
         # The least power of two that few enough words reach.
@@ -201,9 +212,15 @@ class NgramModel:
             if (reached := reached + keys) > frequent_words:
                 break
             least = 1 << (power - 1)
-        table = _build_filter(counts.select("key", powers.alias("powers")), sum(r["powers"] * r["keys"] for r in sizes), max_bits)
+        # The least number of powers from which on all n-grams fit into the filter.
+        room, entries, held = (1 << (max_bits.bit_length() - 1)) // BITS_PER_ENTRY, 0, 64
+        for power in range(63, 0, -1):
+            if (more := entries + sum(power * r["keys"] for r in sizes if r["powers"] == power)) > room:
+                break
+            entries, held = more, power
+        table = _build_filter(counts.select("key", _powers().alias("powers")).where(F.col("powers") >= held), entries, max_bits)
         frequent = counts.where(~is_pair & (F.col("n") >= least)).toArrow().sort_by("key").to_pandas()
-        return cls(counts, (tokens, distinct, paired), table, frequent, least)
+        return cls(counts, (tokens, distinct, paired), table, held, frequent, least)
 
     def score(self, docs: DataFrame, *keep: str) -> DataFrame:
         """Scores every whole text; null counts as empty.
@@ -215,27 +232,45 @@ class NgramModel:
         shared, size, paired = self.shared, self.tokens + 0.1 * (self.distinct + 1), self.paired
         state: dict = {}
 
-        def estimated(powers: np.ndarray) -> np.ndarray:
-            """The middle of the counts that have so many powers."""
-            return np.where(powers > 0, 0.75 * 2.0**powers - 0.5, 0.0)
-
         def describe(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
             """Hash, estimated count and exact count (-1 if not among the frequent words)."""
             table, keys, exact = shared.value
-            estimate = estimated(table.powers(hashes))
+            estimate = _estimated(table.powers(hashes))
             signed = hashes.view(np.int64)
             at = np.minimum(np.searchsorted(keys, signed), max(len(keys) - 1, 0))
             found = exact[at] if len(keys) else np.zeros(len(hashes), dtype=np.int64)
             return hashes, estimate, np.where(keys[at] == signed, found, -1) if len(keys) else found - 1
 
-        def rate(texts: list[str]) -> pd.DataFrame:
-            words = state.setdefault("words", _Words(describe))
-            (hashes, estimate, exact), sizes = words.read(texts)
-            end = words.values[1][0]
+        def read(texts: list[str]) -> tuple[np.ndarray, ...]:
+            """Hash, estimated and exact count of each token, the key and estimate of its pair, and all sizes."""
+            (hashes, estimate, exact), sizes = state.setdefault("words", _Words(describe)).read(texts)
+            keys = _pair_keys(_before(hashes, END), hashes)
+            return hashes, estimate, exact, keys, _estimated(shared.value[0].powers(keys)), sizes
+
+        def absent(texts: list[str]) -> pd.Series:
+            hashes, estimate, _, keys, pairs, sizes = read(texts)
+            ends = np.cumsum(sizes)
+            parts = [(slice(end - n, end)) for n, end in zip(sizes, ends, strict=True)]
+            return pd.Series([np.unique(np.concatenate([hashes[p][estimate[p] == 0], keys[p][pairs[p] == 0]])).view(np.int64) for p in parts])
+
+        def rate(texts: list[str], *rare: list[np.ndarray | None]) -> pd.DataFrame:
+            hashes, estimate, exact, keys, pairs, sizes = read(texts)
+            if rare:
+                known, powers = (np.concatenate([np.zeros(0, dtype=np.int64), *[part for part in parts if part is not None]]) for parts in rare)
+                known, first = np.unique(known.astype(np.int64).view(np.uint64), return_index=True)
+                counts = np.append(_estimated(powers[first]), 0.0)
+
+                def completed(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
+                    at = np.searchsorted(known, keys)
+                    return np.where((found == 0) & (np.append(known, np.uint64(0))[at] == keys), counts[at], found)
+
+                estimate, pairs = completed(hashes, estimate), completed(keys, pairs)
             starts = np.cumsum(sizes) - sizes
-            pairs = estimated(shared.value[0].powers(_pair_keys(_before(hashes, END), hashes)))
-            follows = np.minimum(1.0, pairs / np.maximum(_before(estimate, end), 1.0))
-            likely = (1 - paired) * (estimate + 0.1) / size + paired * follows
+            # Each text closes with an end, which also precedes its first word.
+            before = _before(estimate, estimate[-1])
+            alone = np.minimum(1.0, (estimate + 0.1) / size)
+            follows = np.minimum(1.0, pairs / np.maximum(before, 1.0))
+            likely = np.where(before > 0, (1 - paired) * alone + paired * follows, alone)
             known = exact >= 0
             base = np.where(known, np.log10((np.maximum(exact, 0) + 0.1) / size), 0.0)
             others = np.split(hashes.view(np.int64)[~known], np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64))[:-1])
@@ -249,8 +284,14 @@ class NgramModel:
                 }
             )
 
-        rated = text_function("struct<n_tokens: long, n_known: long, base_score: double, score: double, others: array<long>>", rate)
-        rows = docs.select(*keep, rated("text").alias("_rated")).select(*keep, "_rated.*", F.monotonically_increasing_id().alias("_row"))
+        result = "struct<n_tokens: long, n_known: long, base_score: double, score: double, others: array<long>>"
+        if self.held > 1:
+            docs = docs.select(*keep, "text", row_key().alias(ROW_KEY))
+            docs = docs.join(self._rare_counts(docs.select(ROW_KEY, text_function("array<long>", absent)("text").alias("keys"))), ROW_KEY, "left")
+            rated = text_function(result, rate, beside=2)("text", "_rare.key", "_rare.powers")
+        else:
+            rated = text_function(result, rate)("text")
+        rows = docs.select(*keep, rated.alias("_rated")).select(*keep, "_rated.*", F.monotonically_increasing_id().alias("_row"))
         rows = staged(rows, "scored-texts")
         rare = self.counts.where((F.col("key").bitwiseAND(F.lit(1)) == 0) & (F.col("n") < self.least))
         asked = rows.select("_row", F.explode("others").alias("key")).join(rare, "key", "left")
@@ -264,3 +305,9 @@ class NgramModel:
             (F.col("base_score") + F.coalesce("_base", F.lit(0.0))).alias("base_score"),
             "score",
         )
+
+    def _rare_counts(self, asked: DataFrame) -> DataFrame:
+        """Looks up ``keys`` that the filter lacks: ``_rare`` lists those of each row that the corpus has."""
+        rare = self.counts.select("key", _powers().alias("powers")).where(F.col("powers") < self.held)
+        found = asked.select(ROW_KEY, F.explode("keys").alias("key")).join(rare, "key")
+        return found.groupBy(ROW_KEY).agg(F.collect_list(F.struct("key", "powers")).alias("_rare"))

@@ -58,27 +58,31 @@ def blocks(texts: list[str], limit: int = BLOCK_CHARS) -> Iterator[list[str]]:
         yield texts[start:]
 
 
-def text_function(returns: str, function: Callable[[list], pd.DataFrame | pd.Series]) -> Callable[[Column | str], Column]:
+def text_function(returns: str, function: Callable[..., pd.DataFrame | pd.Series], beside: int = 0) -> Callable[..., Column]:
     """A vectorized column function that sees whole texts (null as ``""``) in bounded blocks.
 
     ``function`` turns a list of texts into one result per text: a data frame for a struct
-    type, else a series.
+    type, else a series. It also gets the values of ``beside`` further columns as lists.
     """
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         held(function.__module__)
         give_back_memory()
         for batch in batches:
-            for block in blocks(batch.tolist()):
-                yield function(block)
+            texts, *others = [column.tolist() for column in (batch if beside else (batch,))]
+            start = 0
+            for block in blocks(texts):
+                stop = start + len(block)
+                yield function(block, *[values[start:stop] for values in others])
+                start = stop
         give_back_memory()
 
-    if returns.startswith("struct<"):
-        run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    else:
-        run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    run.__annotations__ = {
+        "batches": Iterator[tuple[pd.Series, ...]] if beside else Iterator[pd.Series],
+        "return": Iterator[pd.DataFrame] if returns.startswith("struct<") else Iterator[pd.Series],
+    }
     udf = F.pandas_udf(run, returns)
-    return lambda text: udf(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+    return lambda text, *others: udf(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), *others)
 
 
 class Numbers(dict):

@@ -160,6 +160,47 @@ def test_pairs_seen_once_raise_the_score(spark):
     assert known > shuffled + 1
 
 
+@pytest.mark.parametrize("max_bits", [1 << 30, 1 << 18])
+def test_scores_match_exact_counts_whatever_the_bound_of_the_filter(spark, max_bits):
+    chance = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(vocabulary[int(3000 * chance.random() ** 3)] for _ in range(100)) for _ in range(400)]
+    words, pairs = Counter(), Counter()
+    for text in texts:
+        tokens = [None, *text.split(), None]
+        words.update(tokens[1:])
+        pairs.update(itertools.pairwise(tokens))
+    tokens, size = words.total(), words.total() + 0.1 * (len(words) + 1)
+    paired = sum(n for n in pairs.values() if n > 1) / tokens
+    assert sum(n.bit_length() for n in [*words.values(), *pairs.values()]) * ngram_model.BITS_PER_ENTRY > 1 << 18
+
+    def estimate(n):
+        return 0.75 * 2 ** n.bit_length() - 0.5 if n else 0.0
+
+    def exact(text):
+        total = 0.0
+        for before, word in itertools.pairwise([None, *text.split(), None]):
+            alone = min(1.0, (estimate(words[word]) + 0.1) / size)
+            follows = min(1.0, estimate(pairs[before, word]) / max(estimate(words[before]), 1.0))
+            total += math.log10((1 - paired) * alone + paired * follows if words[before] else alone)
+        return total
+
+    asked = [*texts[:20], *(" ".join(chance.choices([*vocabulary, "unseen"], k=50)) for _ in range(20)), "unseen w1 unseen w2", "", texts[0]]
+    model = ngram_model.NgramModel.fit(spark.createDataFrame([(t,) for t in texts], "text string"), max_bits=max_bits)
+    assert (model.held > 1) == (max_bits == 1 << 18)
+    found = model.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), "doc_id").collect()
+    # Fewer than one in a hundred absent n-grams is taken as present, which adds a few units to a score.
+    expected = {i: exact(t) for i, t in enumerate(asked)}
+    scores = {r["doc_id"]: r["score"] for r in found}
+    assert scores == pytest.approx(expected, rel=0.06) and sum(scores.values()) == pytest.approx(sum(expected.values()), rel=0.01)
+    assert sum(abs(scores[i] - s) < 1e-6 for i, s in expected.items()) > len(asked) / 2
+
+
+def test_scores_are_never_above_zero(spark):
+    model = ngram_model.NgramModel.fit(spark.createDataFrame([("a " * 1024,)], "text string"))
+    assert model.score(spark.createDataFrame([("a a a a",), ("b",)], "text string")).where("score > 0").isEmpty()
+
+
 def test_filter_grows_up_to_its_bound(spark):
     entries = spark.createDataFrame([(5, 1)], "key long, powers int")
     sizes = [64 * len(ngram_model._build_filter(entries, n, max_bits).words) for n, max_bits in [(25_000, 1 << 19), (25_000, 1 << 20), (99_000, 1 << 19), (99_000, 700_000), (0, 1 << 20)]]
