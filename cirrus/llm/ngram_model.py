@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.llm.texts import ROW_KEY, Numbers, blocks, row_key, staged, text_function
+from cirrus.llm.texts import Numbers, blocks, staged, text_function
 
 # Stands for the end of a text, and for what precedes its first word.
 END = 2
@@ -286,9 +286,12 @@ class NgramModel:
 
         result = "struct<n_tokens: long, n_known: long, base_score: double, score: double, others: array<long>>"
         if self.held > 1:
-            docs = docs.select(*keep, "text", row_key().alias(ROW_KEY))
-            docs = docs.join(self._rare_counts(docs.select(ROW_KEY, text_function("array<long>", absent)("text").alias("keys"))), ROW_KEY, "left")
-            rated = text_function(result, rate, beside=2)("text", "_rare.key", "_rare.powers")
+            # Texts that share a hash only get each other's counts as well.
+            docs = docs.select(F.struct(*keep).alias("_kept"), "text", F.xxhash64("text").alias("_hash"))
+            asked = docs.select("_hash", text_function("array<long>", absent)("text").alias("keys"))
+            docs = docs.join(self._rare_counts(asked), "_hash", "left")
+            docs = docs.select("_kept.*", F.struct("text", "_rare").alias("_asked"))
+            rated = text_function(result, rate, beside=2)("_asked.text", "_asked._rare.key", "_asked._rare.powers")
         else:
             rated = text_function(result, rate)("text")
         rows = docs.select(*keep, rated.alias("_rated")).select(*keep, "_rated.*", F.monotonically_increasing_id().alias("_row"))
@@ -309,5 +312,5 @@ class NgramModel:
     def _rare_counts(self, asked: DataFrame) -> DataFrame:
         """Looks up ``keys`` that the filter lacks: ``_rare`` lists those of each row that the corpus has."""
         rare = self.counts.select("key", _powers().alias("powers")).where(F.col("powers") < self.held)
-        found = asked.select(ROW_KEY, F.explode("keys").alias("key")).join(rare, "key")
-        return found.groupBy(ROW_KEY).agg(F.collect_list(F.struct("key", "powers")).alias("_rare"))
+        found = asked.select("_hash", F.explode("keys").alias("key")).join(rare, "key")
+        return found.groupBy("_hash").agg(F.collect_set(F.struct("key", "powers")).alias("_rare"))
