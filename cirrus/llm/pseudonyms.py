@@ -9,7 +9,9 @@ their country code and punctuation.
 
 from __future__ import annotations
 
+import bisect
 import datetime
+import functools
 import hashlib
 import math
 import re
@@ -29,24 +31,27 @@ ACCOUNT_SIZES = {
 }
 ACCOUNT = "|".join(rf"{c}\d\d(?: ?[A-Z\d]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z\d]{{{n % 4}}}" if n % 4 else "") for c, n in ACCOUNT_SIZES.items())
 
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
+MONTH = f"(?:{'|'.join(MONTHS)})"
+
 # Tried from left to right at each place.
 PATTERN = re.compile(
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?<![\d.])(?P<address>(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)"
-    r"|(?<!\d)(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)"
+    r"|(?<!\d)(?P<date>\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d\d(?:\d\d)?|\d\d?\.\d\d?\.\d{4}"
+    rf"|\d\d? {MONTH} \d{{4}}|{MONTH} \d\d?, \d{{4}})(?!\d)"
     r"|(?P<phone>\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\d)"
     r"|(?<![A-Za-z0-9])(?P<secret>(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}|(?=[A-F]*\d)(?=\d*[A-F])[0-9A-F]{32,64})(?![A-Za-z0-9])"
     r"|(?<![\d-])(?P<security>\d{3}-\d\d-\d{4})(?![\d-])"
-    rf"|(?<![A-Za-z0-9])(?=[A-Z][A-Z]\d\d)(?P<account>{ACCOUNT})(?![A-Za-z0-9])"
+    rf"|(?<![A-Za-z0-9])(?=[A-Za-z][A-Za-z]\d\d)(?P<account>(?i:{ACCOUNT}))(?![A-Za-z0-9])"
     # Digits in one piece, or grouped as on cards (16 or 19, 15, 14, 13 and 19 digits) and in national phone numbers.
     r"|(?<!\d)(?P<number>\d{9,19}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?:(?P=gap)\d{3}(?!\d))?|\d{6}(?P=gap)\d{4,5}|\d{4}(?P=gap)\d{5})"
-    r"|\d{6}[ -]\d{13}|[2-9]\d\d[ -][2-9]\d\d[ -]\d{4}|0[1-9](?:[ -]\d\d){4})(?!\d)",
+    r"|\d{6}[ -]\d{13}|[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}|\([2-9]\d\d\) ?[2-9]\d\d[ .-]\d{4}|0[1-9](?:[ -]\d\d){4})(?!\d)",
     re.ASCII,
 )
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-DATE_FORMATS = {"-": "%Y-%m-%d", "/": "%d/%m/%Y", ".": "%d.%m.%Y"}
-MONTH_FIRST = "%m/%d/%Y"
+DATE_PARTS = re.compile(rf"\d+|{MONTH}", re.ASCII)
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
 
@@ -117,30 +122,64 @@ def _digits_only(value: str, change: Callable[[str], str], skip: int = 0) -> str
     return value[:skip] + "".join(next(new) if c in DIGITS else c for c in value[skip:])
 
 
+def _date_class(day: datetime.date) -> tuple[bool, ...]:
+    """What a date shows in some notation: its numbers of one digit, whether the day could be a month,
+    and whether a year of two digits means it (1969 to 2068)."""
+    return day.day > 9, day.day > 12, day.month > 9, 1969 <= day.year <= 2068
+
+
+@functools.cache
+def _dates_by_class() -> dict[tuple[bool, ...], list[datetime.date]]:
+    classes: dict[tuple[bool, ...], list[datetime.date]] = {}
+    for number in range(FIRST_DAY, LAST_DAY + 1):
+        day = datetime.date.fromordinal(number)
+        classes.setdefault(_date_class(day), []).append(day)
+    return classes
+
+
 def _date(value: str, permute: Permutation) -> str | None:
-    shape = DATE_FORMATS[next(c for c in value if c not in DIGITS)]
-    # With slashes the day comes first, unless the second number can only be a day.
-    month_first = "/" in value and int(value[3:5]) > 12
-    if month_first:
-        shape = MONTH_FIRST
+    """Permutes dates among those of their class, so one date has one pseudonym in all notations."""
+    parts = DATE_PARTS.findall(value)
+    # The order of day, month and year. With slashes the day comes first, unless the second number can only be a day.
+    if "-" in value:
+        order = "ymd"
+    elif parts[0] in MONTHS or ("/" in value and int(parts[1]) > 12):
+        order = "mdy"
+    else:
+        order = "dmy"
+    read = {unit: MONTHS.index(part) + 1 if part in MONTHS else int(part) for unit, part in zip(order, parts, strict=True)}
+    if len(parts[order.index("y")]) == 2:
+        read["y"] += 1900 if read["y"] > 68 else 2000
     try:
-        day = datetime.datetime.strptime(value, shape).date().toordinal()
+        day = datetime.date(read["y"], read["m"], read["d"])
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    alike = _dates_by_class().get(kind := _date_class(day), [])
+    at = bisect.bisect_left(alike, day)
+    if at == len(alike) or alike[at] != day:
         return None
-    while True:
-        day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
-        new = datetime.date.fromordinal(day)
-        # Month-first dates stay such, so the way back reads them alike.
-        if not month_first or new.day > 12:
-            return new.strftime(shape)
+    new = alike[permute(at, len(alike), f"date/{kind}")]
+    numbers = {"y": new.year, "m": new.month, "d": new.day}
+    written = (
+        MONTHS[new.month - 1] if part in MONTHS else f"{numbers[unit] % 10 ** len(part):0{len(part)}}"
+        for unit, part in zip(order, parts, strict=True)
+    )
+    return DATE_PARTS.sub(lambda part: next(written), value)
 
 
 def _is_card(digits: str) -> bool:
     return 13 <= len(digits) <= 19 and luhn_valid(digits)
 
 
+def _national(digits: str, permute: Permutation) -> str:
+    """Ten digits of a phone number without its country: each plan's numbers stay among themselves."""
+
+    def plan(number: str) -> int:
+        return 1 if re.match(r"0[1-9]", number, re.ASCII) else 2 if re.match(r"[2-9]\d\d[2-9]", number, re.ASCII) else 0
+
+    return permute.symbols(digits, "national", lambda new: plan(new) == plan(digits))
+
+
 def _number(value: str, permute: Permutation) -> str | None:
     digits = "".join(c for c in value if c in DIGITS)
     if digits == value:
@@ -148,8 +187,7 @@ def _number(value: str, permute: Permutation) -> str | None:
         card = _is_card(digits)
         return permute.symbols(digits, "card" if card else "number", lambda new: _is_card(new) == card)
     if len(digits) == 10:
-        national = re.compile(r"0[1-9]" if digits[0] == "0" else r"[2-9]\d\d[2-9]", re.ASCII)
-        return _digits_only(value, lambda d: permute.symbols(d, "national", lambda new: bool(national.match(new))))
+        return _digits_only(value, lambda d: _national(d, permute))
     if len(value) == 23:
         # Three more digits are mostly a security code: they belong to the card only if it is none without them.
         if _is_card(digits[:16]):
@@ -181,7 +219,9 @@ def _email(value: str, permute: Permutation) -> str:
 
 def _phone(value: str, permute: Permutation) -> str:
     code = re.match(r"\+(?:1|7|\d{2,3}?(?=\D)|\d\d)", value, re.ASCII)
-    return _digits_only(value, lambda d: permute.symbols(d, "phone"), code.end() if code else 1)
+    # North American numbers have the same pseudonym with and without their country code.
+    alone = code is not None and code[0] == "+1"
+    return _digits_only(value, lambda d: _national(d, permute) if alone and len(d) == 10 else permute.symbols(d, "phone"), code.end() if code else 1)
 
 
 def _address(value: str, permute: Permutation) -> str:

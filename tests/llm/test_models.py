@@ -1,3 +1,4 @@
+import datetime
 import itertools
 import math
 import random
@@ -122,6 +123,29 @@ def test_dates_with_the_month_first_are_replaced_and_turn_back():
     assert pseudonyms.replace_personal("02/30/1980 13/13/1980", there)[1] == []
 
 
+def test_one_value_has_one_pseudonym_in_all_notations():
+    there, back = pseudonyms.Permutation(b"key"), pseudonyms.Permutation(b"key", back=True)
+
+    def new(text):
+        changed, kinds, _ = pseudonyms.replace_personal(text, there)
+        assert len(kinds) == 1 and pseudonyms.replace_personal(changed, back)[0] == text
+        return changed
+
+    day = datetime.date(1970, 1, 1)
+    while day.year < 1972:
+        other = datetime.date.fromisoformat(new(day.isoformat()))
+        notations = ["{0.day:02}.{0.month:02}.{0.year}", "{0.day}/{0.month}/{0.year}", "{0.day} {0:%B} {0.year}", "{0:%B} {0.day}, {0.year}", "{0:%d/%m/%y}"]
+        if day.day > 12:
+            notations += ["{0.month}/{0.day}/{0.year}", "{0:%m/%d/%y}"]
+        for notation in notations:
+            assert new(notation.format(day)) == notation.format(other)
+        day += datetime.timedelta(days=1)
+    # Numbers made up for the test.
+    phones = {"".join(c for c in new(p) if c.isdigit())[-10:] for p in ("(743) 555-3824", "743.555.3824", "743-555-3824", "+1 743 555 3824", "+1 (743) 555-3824")}
+    assert len(phones) == 1 and phones != {"7435553824"}
+    assert new("gb29 nwbk 6016 1331 9268 19").upper() == new("GB29 NWBK 6016 1331 9268 19")
+
+
 @pytest.mark.parametrize("size", [2, 10, 37, 1000])
 def test_every_size_is_permuted(size):
     there, back = pseudonyms.Permutation(b"k"), pseudonyms.Permutation(b"k", back=True)
