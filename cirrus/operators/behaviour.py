@@ -130,6 +130,40 @@ def unusual_action_order(steps: DataFrame, n_actions: int) -> DataFrame:
     ).select("user", "session_start", "steps", "surprise", F.col("rarest.step").alias("rarest_step"))
 
 
+def frequent_action_sequences(logs: DataFrame, longest: int = 4, least_sessions: int = 10, gap_seconds: int = 1800) -> DataFrame:
+    """Runs of 2 to ``longest`` different successive actions that at least ``least_sessions`` sessions hold.
+
+    Returns the ``actions`` in order, their number ``steps``, and the ``sessions`` and ``users``
+    that have them. Calls follow each other by second and action; an action repeated at once
+    counts as one step. Calls without user, time or action are left out.
+
+    A half-hour slot is one row, at most 1,800 seconds of distinct actions, so that a session
+    without end does not fill a task. A slot borrows the steps that complete its last sequences
+    from the slots after it.
+    """
+    second = F.date_trunc("second", "timestamp")
+    calls = with_session_start(logs.where("user is not null and timestamp is not null and action is not null"), gap_seconds)
+    slots = calls.groupBy("user", "session_start", "slot").agg(F.array_sort(F.collect_set(F.struct(second.alias("second"), "action"))).alias("calls"))
+
+    session = Window.partitionBy("user", "session_start").orderBy("slot")
+    slots = slots.select("user", "session_start", "slot", F.col("calls.action").alias("actions"))
+    slots = slots.withColumn("earlier", F.lag(F.element_at("actions", -1)).over(session))
+    changed = F.filter("actions", lambda a, i: ~a.eqNullSafe(F.when(i > 0, F.get("actions", i - 1)).otherwise(F.col("earlier"))))
+    slots = slots.withColumn("steps", changed).where("size(steps) > 0")
+    following = F.flatten(F.collect_list(F.slice("steps", 1, longest - 1)).over(session.rowsBetween(1, longest - 1)))
+    slots = slots.withColumn("chain", F.concat("steps", F.slice(following, 1, longest - 1)))
+
+    def slices(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size("steps")), lambda start: F.slice("chain", start, length))
+
+    sequences = F.concat(*map(slices, range(2, longest + 1)))
+    # Near a session's end the longer slices are cut short and repeat shorter ones.
+    held = slots.select("user", "session_start", F.explode(F.array_distinct(sequences)).alias("actions")).where("size(actions) > 1").distinct()
+    by_user = held.groupBy("actions", "user").agg(F.count(F.lit(1)).alias("sessions"))
+    found = by_user.groupBy("actions").agg(F.sum("sessions").alias("sessions"), F.count(F.lit(1)).alias("users"))
+    return found.where(F.col("sessions") >= least_sessions).select("actions", F.size("actions").alias("steps"), "sessions", "users")
+
+
 def activity_shifts(logs: DataFrame, least_days: int = 7) -> DataFrame:
     """The date that best divides each user's daily numbers of calls into two levels.
 

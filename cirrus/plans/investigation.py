@@ -64,6 +64,11 @@ def unusual_action_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.unusual_action_order(stored(behaviour.action_steps(known), "action-steps"), n_actions)
 
 
+def frequent_action_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of actions that many sessions share; a redelivered record adds nothing to them."""
+    return behaviour.frequent_action_sequences(access_logs(spark, data_dir))
+
+
 def activity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date on which each user's daily activity changed most clearly for good."""
     return behaviour.activity_shifts(access_logs(spark, data_dir))

@@ -1,7 +1,9 @@
 """Daily audits and behaviour queries on small made-up activity."""
 
 import datetime as dt
+import itertools
 import math
+import random
 
 import pytest
 
@@ -105,3 +107,23 @@ def test_addresses_belong_to_the_narrowest_network(spark):
     unknown = dict.fromkeys(["01.2.3.4", "::1", "service.example"])
     assert found == {"10.1.2.200": "10.1.2.0/24", "10.1.9.9": "10.1.0.0/16", "7.7.7.7": "7.7.7.7/32", **anywhere, **unknown}
     assert {r["network"] for r in networks.source_networks(logs, instances.where("false")).collect()} == {None}
+
+
+def test_frequent_sequences_equal_those_listed_one_by_one(spark):
+    # Sessions of one to forty calls, some within a second, some lasting for many half hours.
+    chance, logs, held = random.Random(3), [], {}
+    for user in "abcde":
+        for day in range(1, 13):
+            time, own = at(f"{day:02}T01:00"), set()
+            for _ in range(chance.choice([1, 2, 5, 40])):
+                own.add((time, chance.choice(["Get", "Put", "List"])))
+                time += dt.timedelta(seconds=chance.choice([0, 1, 60, 1500, 1800]))
+            logs += [(time, user, action) for time, action in own]
+            steps = [action for action, _ in itertools.groupby(action for _, action in sorted(own))]
+            for sequence in {tuple(steps[i : i + n]) for n in (2, 3, 4) for i in range(len(steps) - n + 1)}:
+                held.setdefault(sequence, []).append(user)
+    expected = {s: (len(s), len(users), len(set(users))) for s, users in held.items() if len(users) >= 10}
+    made = spark.createDataFrame([*logs, *logs[:50], (None, "a", "Get"), (at("01T01:00"), None, "Get"), (at("01T01:00"), "a", None)], "timestamp timestamp_ntz, user string, action string")
+    found = behaviour.frequent_action_sequences(made)
+    assert {tuple(r["actions"]): tuple(r)[1:] for r in found.collect()} == expected != {}
+    assert behaviour.frequent_action_sequences(made.where("false")).count() == 0
