@@ -4,7 +4,8 @@ Numbers and dates that pass validation, e-mail addresses and keys are replaced b
 same format: a keyed Feistel network permutes all values of a format, so equal values get equal
 pseudonyms in every document, different values stay different, and the holder of the key can
 turn them back. Card numbers keep a right check digit, dates stay dates, phone numbers keep
-their country code and punctuation.
+their country code and punctuation. Digits in one piece without a valid check digit, such as
+times, book and order numbers, stay as they are.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ PATTERN = re.compile(
     r"|(?<![\d-])(?P<security>\d{3}-\d\d-\d{4})(?![\d-])"
     rf"|(?<![A-Za-z0-9])(?=[A-Za-z][A-Za-z]\d\d)(?P<account>(?i:{ACCOUNT}))(?![A-Za-z0-9])"
     # Digits in one piece, or grouped as on cards (16 or 19, 15, 14, 13 and 19 digits) and in national phone numbers.
-    r"|(?<!\d)(?P<number>\d{9,19}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?:(?P=gap)\d{3}(?!\d))?|\d{6}(?P=gap)\d{4,5}|\d{4}(?P=gap)\d{5})"
+    r"|(?<!\d)(?P<number>\d{13,19}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?:(?P=gap)\d{3}(?!\d))?|\d{6}(?P=gap)\d{4,5}|\d{4}(?P=gap)\d{5})"
     r"|\d{6}[ -]\d{13}|[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}|\([2-9]\d\d\) ?[2-9]\d\d[ .-]\d{4}|0[1-9](?:[ -]\d\d){4})(?!\d)",
     re.ASCII,
 )
@@ -168,7 +169,8 @@ def _date(value: str, permute: Permutation) -> str | None:
 
 
 def _is_card(digits: str) -> bool:
-    return 13 <= len(digits) <= 19 and luhn_valid(digits)
+    # The few cards of 13 digits begin with 4; book numbers and times in milliseconds do not.
+    return (13 < len(digits) <= 19 or (len(digits) == 13 and digits[0] == "4")) and luhn_valid(digits)
 
 
 def _national(digits: str, permute: Permutation) -> str:
@@ -182,10 +184,6 @@ def _national(digits: str, permute: Permutation) -> str:
 
 def _number(value: str, permute: Permutation) -> str | None:
     digits = "".join(c for c in value if c in DIGITS)
-    if digits == value:
-        # Card numbers stay card numbers and others stay others, so the way back finds the same kind.
-        card = _is_card(digits)
-        return permute.symbols(digits, "card" if card else "number", lambda new: _is_card(new) == card)
     if len(digits) == 10:
         return _digits_only(value, lambda d: _national(d, permute))
     if len(value) == 23:

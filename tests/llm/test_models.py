@@ -83,12 +83,13 @@ PERSONAL = "Call +1 (743) 555-3824 or ann.lee7@mail3.example.com, card 4539 1488
 def test_pseudonyms_keep_format_link_and_turn_back():
     there, back = pseudonyms.Permutation(b"key"), pseudonyms.Permutation(b"key", back=True)
     new, kinds, starts = pseudonyms.replace_personal(PERSONAL, there)
-    assert kinds == ["phone", "email", "number", "number", "date", "address", "secret", "security"]
+    assert kinds == ["phone", "email", "number", "date", "address", "secret", "security"]
     assert pseudonyms.replace_personal(new, back)[0] == PERSONAL
     card = new[starts[2] : starts[2] + 19]
     assert card[4] == " " and pseudonyms.luhn_valid(card.replace(" ", "")) and card not in PERSONAL
+    assert "no. 9807915762804490" in new
     assert new.endswith("v1.2.3, 2023-13-45.") and new.startswith("Call +1 (") and "@" in new
-    assert pseudonyms.replace_personal("Again 1980-02-29", there)[0].split()[1] == new[starts[4] : starts[4] + 10]
+    assert pseudonyms.replace_personal("Again 1980-02-29", there)[0].split()[1] == new[starts[3] : starts[3] + 10]
     assert pseudonyms.replace_personal(PERSONAL, pseudonyms.Permutation(b"other"))[0] != new
 
 
@@ -107,9 +108,9 @@ def test_numbers_are_not_joined_with_what_follows():
         for after in (" 12/27", " 123", " 1234", " 2019 2020"):
             assert new(card + after) == alone + after
     assert new("4539 1488 0343 6467").replace(" ", "") == new("4539148803436467")
-    for clean in ("2019 2020 2021", "2019 2020 2021 2022", "10 20 30 40 50 60", "DE88 3704 0044 0532 0130 00"):
+    for clean in ("2019 2020 2021", "2019 2020 2021 2022", "10 20 30 40 50 60", "DE88 3704 0044 0532 0130 00", "123456789", "1700000000", "1700000000002", "9780306406157", "4539148803436468"):
         assert new(clean) == clean
-    for personal in ("743-555-3824", "06 12 34 56 78", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "123456789"):
+    for personal in ("743-555-3824", "06 12 34 56 78", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "4222222222222"):
         assert new(personal) != personal
     assert new("+1 (826) 555-4081 190.137.223.204").startswith(new("+1 (826) 555-4081") + " ")
 
