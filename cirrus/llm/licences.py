@@ -61,7 +61,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     (smallest and largest such place, words counted from 0; null if none), ``base_labels``
     (named licences), ``labels`` (also those whose notice is complete) and ``score`` (the
     largest share of key phrases present of any notice, 1 if a licence is named). Labels are
-    distinct, sorted and comma-joined; a text without any has empty labels and score 0.
+    distinct, sorted and comma-joined; a text without any, null and empty ones among them, has
+    empty labels and score 0. A column ``licences`` of ``docs`` is replaced. An empty table gives
+    an empty one.
     """
     idf, phrases = inverse_document_frequency(docs), phrase_list()
     rare = {tuple(p): sorted(range(len(p)), key=lambda i: (-idf[p[i]], i))[:2] for p in phrases}
@@ -99,6 +101,6 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         joined(base + complete).alias("labels"),
         F.greatest(F.when(F.size(named) > 0, F.lit(1.0)).otherwise(0.0), *[share for _, share in shares]).alias("score"),
     )
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), words_of(F.col("text")).alias("_words"))
+    rows = docs.select(F.struct("*").alias("_row"), words_of(F.col("text")).alias("_words"))
     rows = rows.withColumn("_hits", F.array_compact(positions)).withColumn("_found", found)
-    return rows.select("_row.*", result.alias("licences"))
+    return rows.select(F.col("_row").withField("licences", result).alias("_row")).select("_row.*")

@@ -139,5 +139,5 @@ def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     slots = mixture.schedule.where("first_word = 0").groupBy(ROW_KEY).agg(F.array_sort(F.collect_list("slot")).alias("_slots"))
     plan = times.join(slots, ROW_KEY).where("_times >= 0.5")
     slots_of = F.slice("_slots", F.lit(1), F.round("_times").cast("int"))
-    chosen = docs.withColumn(ROW_KEY, row_key()).join(plan, ROW_KEY).withColumn("_slot", F.explode(slots_of))
-    return chosen.sortWithinPartitions("_slot").select(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias(ROW_KEY))
+    return keyed.join(plan, ROW_KEY).select("row", F.explode(slots_of).alias("slot")).sortWithinPartitions("slot").select("row.*")

@@ -109,7 +109,8 @@ def row_key() -> Column:
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose :func:`row_key` is in ``keys[ROW_KEY]``, repeated rows once."""
-    return docs.withColumn(ROW_KEY, row_key()).join(keys, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).drop(ROW_KEY)
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias(ROW_KEY))
+    return keyed.join(keys, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select("row.*")
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:

@@ -148,14 +148,15 @@ class ToxicityModel:
 
         ``score`` is the probability that a document with this much toxic wording is labelled
         toxic; null, empty and wordless texts have the least. Spans are character offsets into
-        the lower-cased text. Other columns stay as they are.
+        the lower-cased text. A column of that ``name`` is replaced; others stay as they are.
         """
         if self.tagger is None:
             none = F.array().cast("array<int>")
             return docs.withColumn(name, F.struct(F.lit(0.0).alias("score"), none.alias("starts"), none.alias("ends")))
-        level = F.least(F.col("_tags.weight"), F.lit(float(len(self.rates) - 1)))
+        level = F.least(F.col("tags.weight"), F.lit(float(len(self.rates) - 1)))
         rates, below = F.array(*map(F.lit, self.rates)), F.floor(level).cast("int")
         low, high = F.get(rates, below), F.coalesce(F.get(rates, below + 1), F.lit(self.rates[-1]))
         score = low + (high - low) * (level - below)
-        tagged = docs.withColumn("_tags", self.tag("text"))
-        return tagged.withColumn(name, F.struct(score.alias("score"), F.col("_tags.starts").alias("starts"), F.col("_tags.ends").alias("ends"))).drop("_tags")
+        tagged = docs.select(F.struct("*").alias("row"), self.tag("text").alias("tags"))
+        result = F.struct(score.alias("score"), F.col("tags.starts").alias("starts"), F.col("tags.ends").alias("ends"))
+        return tagged.select(F.col("row").withField(f"`{name}`", result).alias("row")).select("row.*")
