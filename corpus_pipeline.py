@@ -20,7 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Drops documents that are toxic by a model trained on all labels of the data folder."""
     labels = load(spark, data_dir, "labels").select("doc_id", "toxic")
     model = toxicity.ToxicityModel.fit(docs, labels)
-    return model.score(docs, "_toxicity").where(F.col("_toxicity.score") < TOXIC_FROM).drop("_toxicity")
+    scored = model.score(docs.select(F.struct("*").alias("row"), "text"))
+    return scored.where(F.col("toxicity.score") < TOXIC_FROM).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
