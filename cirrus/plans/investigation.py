@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.operators import behaviour, context, credentials, history, investigation, networks, role_access, rules
+from cirrus.operators import behaviour, context, credentials, history, investigation, networks, role_access, rules, summaries
 from cirrus.operators.activity import deduplicate_events, normalize_activity
 from cirrus.operators.inventory import latest_snapshot, normalize_snapshots
 from cirrus.plans.activity import access_logs, trail_events
@@ -98,3 +98,23 @@ def activity_in_context(spark: SparkSession, data_dir: str, output: str | None =
     snapshots = normalize_snapshots(*inventories(spark, data_dir))
     context.activity_in_context(access_logs(spark, data_dir), snapshots, load(spark, data_dir, ROLE_INVENTORY)).write.parquet(output)
     return spark.read.parquet(output)
+
+
+def top_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The busiest source addresses, from one stored sketch a day.
+
+    Sketches go to the new folder ``output``; ``summaries.top_sources`` answers for any of its days.
+    """
+    output = output or fresh_path(spark, "source-sketches")
+    summaries.source_sketches(access_logs(spark, data_dir)).write.parquet(output)
+    return summaries.top_sources(spark.read.parquet(output))
+
+
+def call_gap_quantiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How regularly each user calls, from one stored sketch for each user and day.
+
+    Sketches go to the new folder ``output``, in order of date within each file.
+    """
+    output = output or fresh_path(spark, "call-gap-sketches")
+    summaries.call_gap_sketches(access_logs(spark, data_dir)).sortWithinPartitions("date").write.parquet(output)
+    return summaries.call_gap_quantiles(spark.read.parquet(output))
