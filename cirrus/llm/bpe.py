@@ -1,9 +1,9 @@
-"""Byte-level BPE encoding by dynamic programming over prefixes, and decoding.
+"""Byte-level BPE encoding by longest tokens first, and decoding.
 
-For every prefix of a piece of text exactly one vocabulary token can end its encoding. An
-automaton of all tokens lists the tokens that end at each byte; the one that is compatible with
-the last token of the prefix before it is stored, and following these tokens back from the end
-yields the ids that merging pairs in order of rank would give, in one pass over the bytes.
+A piece of text has exactly one encoding in which all neighbouring tokens are compatible, and it is
+the one that merging pairs in order of rank would give. It is found by taking the longest token
+at each place, then shorter ones where that does not fit the token before, and by stepping
+back from places that no token fits. No place is left twice, so long pieces take linear time.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import functools
 import json
 import math
 import os
+import re
 import struct
 from collections.abc import Callable
 
@@ -27,6 +28,9 @@ from cirrus.llm.texts import held, text_function
 # How byte-level vocabularies cut text before merging: contractions, words, numbers, signs, spaces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# The same for text of ASCII characters only, which the standard library cuts faster.
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+
 # Pieces and token pairs that a worker remembers at least, and the longest piece worth it.
 CACHE_ENTRIES = 200_000
 CACHED_LENGTH = 100
@@ -94,11 +98,20 @@ class BytePairEncoder:
             pair = (model["vocab"][left], model["vocab"][right])
             self.rank[pair] = rank
             self.made.setdefault(model["vocab"][left + right], (rank, *pair))
+        whole = [t for t in model["vocab"].values() if t in self.spelled and t not in self.special.values() and self._whole(t)]
         self.tokens = ahocorasick.Automaton()
-        for token in model["vocab"].values():
-            if token in self.spelled and token not in self.special.values() and self._whole(token):
-                self.tokens.add_word(self.spelled[token].decode("latin-1"), (len(self.spelled[token]), token))
-        self.tokens.make_automaton()
+        # The longest token in each beginning of a token, and in each token but its last byte.
+        self.longest: dict[str, int] = {}
+        self.shorter: dict[int, int | None] = {}
+        for spelled, token in sorted((self.spelled[t].decode("latin-1"), t) for t in whole):
+            self.tokens.add_word(spelled, token)
+            found = None
+            for end in range(1, len(spelled)):
+                found = self.longest.setdefault(spelled[:end], found)
+            self.shorter[token] = found
+            self.longest[spelled] = token
+        self.length = {t: len(self.spelled[t]) for t in whole}
+        self.reach = max(self.length.values())
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.compatible = Remembered(lambda pair: self._apart(*divmod(pair, PAIR)))
         self.pieces = Remembered(self._encode_piece)
@@ -130,20 +143,26 @@ class BytePairEncoder:
         return self._whole(left) and self._whole(right) and self._apart(left, right, rank)
 
     def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode().decode("latin-1")
-        compatible, done = self.compatible, -1
-        # The last token of the prefix up to each byte, and where the prefix before that token ends.
-        last, before = [0] * len(data), [0] * len(data)
-        for end, (length, token) in self.tokens.iter(data):
-            if end != done:
-                rest = end - length
-                if rest < 0 or compatible[last[rest] * PAIR + token]:
-                    last[end], before[end], done = token, rest, end
-        ids, at = [], len(data) - 1
-        while at >= 0:
-            ids.append(last[at])
-            at = before[at]
-        return struct.pack(f"<{len(ids)}I", *ids[::-1])
+        data = piece if piece.isascii() else piece.encode().decode("latin-1")
+        compatible, longest, length = self.compatible, self.longest, self.length
+        prefix, reach, size = self.tokens.longest_prefix, self.reach, len(data)
+        ids, at, dead = [], 0, set()
+        token = longest[data[: prefix(data[:reach])]]
+        while True:
+            end = at + length[token]
+            if end not in dead and (not ids or compatible[ids[-1] * PAIR + token]):
+                ids.append(token)
+                if end == size:
+                    return struct.pack(f"<{len(ids)}I", *ids)
+                at = end
+                ahead = data[at : at + reach]
+                token = longest[ahead[: prefix(ahead)]]
+                continue
+            token = self.shorter[token]
+            if token is None:
+                dead.add(at)
+                token = ids.pop()
+                at -= length[token]
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
@@ -156,7 +175,7 @@ class BytePairEncoder:
         return b"".join([*out, self._encode_plain(text[at:])])
 
     def _encode_plain(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        return b"".join(map(self.pieces.__getitem__, (ASCII_PIECES if text.isascii() else PIECES).findall(text)))
 
 
 def _encoder(definition: str) -> BytePairEncoder:

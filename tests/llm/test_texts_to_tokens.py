@@ -50,6 +50,23 @@ def test_random_vocabulary_strings(both):
         assert same(both, b"".join(chance.choices(tokens, k=4)).decode("utf-8", "ignore"))
 
 
+def test_new_words_need_fewer_than_two_pair_tests_a_token():
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, pair):
+            self.asked += 1
+            return apart[pair]
+
+    with open(PATH, encoding="utf-8") as file:
+        encoder = bpe.BytePairEncoder(file.read())
+    apart, encoder.compatible = encoder.compatible, Counted()
+    chance = random.Random(7)
+    words = ["".join(chance.choices(["th", "er", "on", "an", "re", "he", "in", "ed", "nd", "ha"], k=5)) for _ in range(2000)]
+    tokens = sum(len(encoder.encode(word)) // 4 for word in words)
+    assert 0 < encoder.compatible.asked < 2 * tokens
+
+
 def test_columns_round_trip(spark, odd_docs, no_docs):
     codec = bpe.BytePairCodec(spark, PATH)
     rows = odd_docs.withColumn("ids", codec.encode("text"))
