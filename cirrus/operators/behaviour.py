@@ -16,7 +16,6 @@ POLICY_CHANGES = ("AttachRolePolicy", "PutRolePolicy", "UpdateAssumeRolePolicy",
 DATA_ACCESS = ("GetObject",)
 
 DAY_SECONDS = 86_400
-SLOT_SECONDS = 3_600
 
 
 def attack_sequences(
@@ -48,22 +47,16 @@ def attack_sequences(
     found = timeline.where((F.col("kind") == "sign-in") & F.col("anchor") & (F.col("next.access") <= F.col("sec") + within_seconds))
     found = found.select("user", "sec", "next.change", "next.access")
 
-    spans = F.array(
-        F.struct(F.lit("change").alias("kind"), F.col("sec").alias("since"), F.col("access").alias("until")),
-        F.struct(F.lit("access").alias("kind"), F.col("change").alias("since"), (F.col("sec") + within_seconds).alias("until")),
-    )
-    touched = _resources_within(found.select("user", "sec", F.inline(spans)), steps.where("kind <> 'sign-in' and resource_id <> 'unknown'"))
-
-    def resources(kind: str) -> Column:
-        return F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("resource_id"))))
-
-    listed = touched.groupBy("user", "sec").agg(resources("change").alias("changed"), resources("access").alias("accessed"))
-    none = F.array().cast("array<string>")
-    return found.join(listed, ["user", "sec"], "left").select(
+    # Sign-ins of half that time share one row of the resources touched from then on.
+    block = within_seconds // 2 + 1
+    until = F.col("sec") + within_seconds
+    touched = _touched_ahead(steps.where("kind <> 'sign-in' and resource_id <> 'unknown'"), block, within_seconds // block + 1)
+    listed = found.withColumn("block", F.floor(F.col("sec") / block)).join(touched, ["user", "block"], "left")
+    return listed.select(
         "user",
         *[_clock(F.col(sec)).alias(name) for sec, name in (("sec", "signin_ts"), ("change", "change_ts"), ("access", "access_ts"))],
-        F.coalesce("changed", none).alias("changed"),
-        F.coalesce("accessed", none).alias("accessed"),
+        _touched_within("changes", F.col("sec"), F.col("access")).alias("changed"),
+        _touched_within("accesses", F.col("change"), until).alias("accessed"),
     )
 
 
@@ -72,18 +65,29 @@ def _clock(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def _resources_within(spans: DataFrame, steps: DataFrame) -> DataFrame:
-    """The resources of ``steps`` of a kind between ``since`` and ``until``, once for each hour touched.
+def _touched_ahead(steps: DataFrame, block: int, ahead: int) -> DataFrame:
+    """Per user and ``block`` of seconds, the resources changed and accessed from it to ``ahead`` blocks later.
+
+    Both lists are in order of resource and hold the distinct seconds in which each was touched.
+    """
+    own = F.floor(F.col("sec") / block)
+    shared = steps.select("user", "kind", "resource_id", "sec", F.explode(F.sequence(own - ahead, own)).alias("block"))
+    seconds = shared.groupBy("user", "block", "kind", "resource_id").agg(F.collect_set("sec").alias("seconds"))
+
+    def touched(kind: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.struct("resource_id", "seconds"))))
+
+    return seconds.groupBy("user", "block").agg(touched("change").alias("changes"), touched("access").alias("accesses"))
+
+
+def _touched_within(touched: str, since: Column, until: Column) -> Column:
+    """The resources of a list of :func:`_touched_ahead` that were touched between two seconds.
 
-    Steps are first gathered by hour: a resource brings one row an hour to the join, with the
-    seconds (3,600 at most) in which it was touched.
+    It is made in the row that needs it: a busy account's lists add up to far more than its calls,
+    so they are never sent between tasks.
     """
-    hour = F.floor(F.col("sec") / SLOT_SECONDS)
-    hourly = steps.groupBy("user", "kind", hour.alias("hour"), "resource_id").agg(F.collect_set("sec").alias("seconds"))
-    first, last = F.floor(F.col("since") / SLOT_SECONDS), F.floor(F.col("until") / SLOT_SECONDS)
-    asked = spans.select("*", F.explode(F.sequence(first, last)).alias("hour"))
-    inside = F.exists("seconds", lambda s: (s >= F.col("since")) & (s <= F.col("until")))
-    return asked.join(hourly, ["user", "kind", "hour"]).where(inside).select("user", "sec", "kind", "resource_id")
+    inside = F.filter(touched, lambda r: F.exists(r.seconds, lambda s: (s >= since) & (s <= until)))
+    return F.coalesce(F.transform(inside, lambda r: r.resource_id), F.array().cast("array<string>"))
 
 
 def action_steps(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:

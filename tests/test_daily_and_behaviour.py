@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 
 import pytest
 
@@ -75,6 +76,16 @@ def test_sequences_keep_their_order_and_time_limit(spark):
     ]
 
 
+def test_lists_of_a_busy_account_are_not_sent_between_tasks(spark):
+    # 60 sign-ins that are each followed by a change and by access to the same 200 objects.
+    signins = [(f"05T10:{i:02}", "u", "ConsoleLogin", "x") for i in range(60)]
+    reads = [(f"05T12:{i % 60:02}", "u", "GetObject", f"b{i:03}") for i in range(200)]
+    found = behaviour.attack_sequences(calls(spark, *signins, ("05T11:00", "u", "PutBucketAcl", "b0"), *reads))
+    assert {(tuple(r["changed"]), len(r["accessed"])) for r in found.collect()} == {(("b0",), 200)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bJoin\b", plan)) == 1 and plan.index("Join") < plan.index("Aggregate")
+
+
 def test_steps_run_on_through_slots_and_equal_seconds(spark):
     # One session over two half-hour slots; three equal calls within a second.
     logs = calls(spark, *[("05T10:29", "u", "b", "x")] * 3, ("05T10:29", "u", "a", "x"), ("05T10:31", "u", "c", "x"), ("06T10:00", "u", "a", "x"), ("06T10:01", "u", "b", "x"))
