@@ -77,5 +77,6 @@ def test_ranking_has_no_single_partition_window(spark, folder):
 def test_behaviour_rules_share_one_scan_of_raw_records(spark, folder):
     text = plan_text(detection.all_findings(spark, folder))
     main_plan = text.split("===== Subqueries =====")[0]
-    assert scans(main_plan) == 3
-    assert main_plan.count("Scan ExistingRDD") >= 3
+    read = re.findall(r"^Location: .*", main_plan, re.M)
+    assert len([place for place in read if folder in place]) == 3 and "trail_events" not in main_plan
+    assert len([place for place in read if "rule-inputs" in place]) == scans(main_plan) - 3 >= 3
