@@ -27,13 +27,16 @@ DOCUMENT_PER_FILE = "document_per_file"
 DOCUMENT_PER_LINE = "document_per_line"
 RECORD_PER_LINE = "record_per_line"
 
+# A pattern, as a failed cast of each text to a number costs more than parsing the record.
+NUMBER_TEXT = r"^[-+]?(\d+(\.\d*)?([eE][-+]?\d+)?|(?i:nan|inf|infinity))$"
+
 INVENTORY_SECTIONS = {"S3Buckets": ("S3", BUCKET_DDL), "EC2Instances": ("EC2", INSTANCE_DDL), "IAMRoles": ("IAM", ROLE_DDL)}
 
 
 def _looks_non_string(text: Column) -> Column:
     """True when ``from_json`` text could stem from a number, boolean, object or array."""
     return (
-        text.try_cast("double").isNotNull()
+        text.rlike(NUMBER_TEXT)
         | text.isin("true", "false")
         | text.startswith("{")
         | text.startswith("[")

@@ -79,6 +79,16 @@ def test_activity_documents(spark, scratch):
         documents.read_activity_records(spark, f"{scratch}/bad").collect()
 
 
+def test_numbers_in_text_fields_are_null_and_text_like_numbers_stays(spark, scratch):
+    # made-up activity records for the test
+    values = ["7", "-1.5e300", "1E-7", "0.25", "true", "[1]", '"7"', '"1e5"', '"10.0.0.1"', '"-.5"', '"NaN"']
+    lines = [f'{{"eventID": "e{i}", "eventName": {v}}}' for i, v in enumerate(values)]
+    write_text(f"{scratch}/numbers/x.json", "\n".join(lines))
+    got = documents.read_activity_records(spark, f"{scratch}/numbers", layout=documents.RECORD_PER_LINE)
+    names = {r.eventID: r.eventName for r in got.collect()}
+    assert [names[f"e{i}"] for i in range(len(values))] == [None] * 6 + ["7", "1e5", "10.0.0.1", "-.5", "NaN"]
+
+
 def test_inventory_documents(spark, scratch):
     # made-up inventory document for the test
     write_text(
