@@ -5,8 +5,9 @@ than holding every event of a user in memory state, the detector keeps its state
 tables under one folder:
 
 ``signals``
-    Timed failures, untimed failures and timed sign-ins of each batch, partitioned by
+    The failures, sign-ins and administrator's calls of each batch, partitioned by
     (time span, batch). A batch only ever rewrites its own partitions.
+    The raw records of a batch are read once, to write these; all rules then read them.
 ``bursts/version=N``, ``sign_ins/version=N``, ``admin_days/version=N``
     Per-key results after batch N: failure totals and burst flags per user; the earliest
     qualifying sign-in window per user; the administrator's count per day.
@@ -31,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cirrus.config import DEFAULT_THRESHOLDS, Thresholds
-from cirrus.functions.time import epoch_seconds
+from cirrus.functions.time import EPOCH, epoch_seconds
 from cirrus.operators import rules
 from cirrus.operators.activity import normalize_activity
 
@@ -74,26 +75,31 @@ class ActivityDetector:
     # ------------------------------------------------------------ batch step
 
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
-        logs = normalize_activity(records).filter(F.col("user").isNotNull())
+        """Takes in one batch of raw records."""
+        self.process_logs(normalize_activity(records), batch_id)
+
+    def process_logs(self, logs: DataFrame, batch_id: int) -> None:
+        """Takes in one batch of normalized records."""
         signals = self._store_signals(logs, batch_id)
         # Spans this batch touches, with their neighbours: bounded by the batch's time range.
-        touched = signals.filter(F.col("sec").isNotNull()).select("span").distinct()
+        touched = signals.filter("sec IS NOT NULL AND (failed OR sign_in)").select("span").distinct()
         near = touched.select(F.explode(F.array(F.col("span") - 1, F.col("span"), F.col("span") + 1)).alias("span"))
         self._spans = [r[0] for r in near.distinct().collect()]
         bursts = self._update_bursts(signals, batch_id)
         sign_ins = self._update_sign_ins(signals, batch_id)
-        admin_days = self._update_admin_days(logs, batch_id)
+        admin_days = self._update_admin_days(signals, batch_id)
         self._write(self._findings(bursts, sign_ins, admin_days), "findings", batch_id)
 
     def _store_signals(self, logs: DataFrame, batch_id: int) -> DataFrame:
         sec = epoch_seconds(F.col("timestamp"))
-        rows = logs.select(
+        # Other records are left out before their times are parsed.
+        rows = rules.rule_inputs(logs, self.t).filter(F.col("user").isNotNull()).select(
             "user",
             sec.alias("sec"),
             F.col("ip_address").alias("ip"),
             (F.col("status") == "fail").alias("failed"),
             ((F.col("action") == "ConsoleLogin") & sec.isNotNull() & F.col("ip_address").isNotNull()).alias("sign_in"),
-        ).filter("failed OR sign_in")
+        )
         rows = rows.withColumn("span", F.floor(F.col("sec") / F.lit(self.span))).withColumn(
             "batch", F.lit(int(batch_id))
         )
@@ -149,8 +155,9 @@ class ActivityDetector:
         out = merged.groupBy("user").agg(best.alias("b")).select("user", "b.sec", "b.ips")
         return self._write(out, "sign_ins", batch_id)
 
-    def _update_admin_days(self, logs: DataFrame, batch_id: int) -> DataFrame:
-        delta = rules.admin_daily_counts(logs, self.t.admin_user)
+    def _update_admin_days(self, signals: DataFrame, batch_id: int) -> DataFrame:
+        timed = signals.withColumn("timestamp", F.timestamp_add("SECOND", F.col("sec"), F.lit(EPOCH).cast("timestamp_ntz")))
+        delta = rules.admin_daily_counts(timed, self.t.admin_user)
         merged = self._version("admin_days", batch_id - 1, ADMIN_DAYS_DDL).unionByName(delta)
         out = merged.groupBy("activity_date").agg(F.sum("event_count").cast("bigint").alias("event_count"))
         return self._write(out, "admin_days", batch_id)
@@ -198,6 +205,8 @@ def start_detection(
 ) -> StreamingQuery:
     """Runs :class:`ActivityDetector` over a stream of raw activity records."""
     detector = ActivityDetector(records.sparkSession, state_dir, thresholds)
-    writer = records.writeStream.foreachBatch(detector.process_batch).option("checkpointLocation", checkpoint_dir)
+    # Normalized inside the stream, so that only the fields it needs are read from the landed files.
+    logs = normalize_activity(records)
+    writer = logs.writeStream.foreachBatch(detector.process_logs).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -81,6 +81,22 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     assert first == rows(rules.activity_findings(act.normalize_activity(df)))
 
 
+def test_detector_reads_each_record_of_a_batch_once(spark, scratch):
+    recs = made_up_records(7, 200)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    df = spark.createDataFrame(recs, RAW_ACTIVITY_STREAM_DDL)
+    detector = detection.ActivityDetector(spark, f"{scratch}/state")
+    detector.process_batch(df.withColumn("eventTime", counted.asNondeterministic()("eventTime")), 0)
+    assert 0 < read.value <= len(recs)
+    assert rows(detector.latest("findings")) == rows(rules.activity_findings(act.normalize_activity(df)))
+
+
 def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
     recs = made_up_records(3, 300)
     parts = slices(recs, 4)
